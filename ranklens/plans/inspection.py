@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.operators.ranking import top_by_total
-from ranklens.plans.warehouse import Warehouse
+from ranklens.plans.warehouse import WAREHOUSE_SQL, Warehouse
 from ranklens.schemas import WAREHOUSE_TABLES
 
 
@@ -48,3 +48,34 @@ def tracks_by_total_plays(w: Warehouse, k: int = 10) -> DataFrame:
 
 def albums_by_total_plays(w: Warehouse, k: int = 10) -> DataFrame:
     return top_by_total(w.fact_albums, "album_id", "playcount_album", k)
+
+
+WAREHOUSE_ROW_COUNTS_SQL = WAREHOUSE_SQL + """
+SELECT 'dim_artist' AS table_name, count(*) AS row_count FROM dim_artist
+UNION ALL SELECT 'dim_track', count(*) FROM dim_track
+UNION ALL SELECT 'dim_album', count(*) FROM dim_album
+UNION ALL SELECT 'dim_user', count(*) FROM dim_user
+UNION ALL SELECT 'fact_artists', count(*) FROM fact_artists
+UNION ALL SELECT 'fact_tracks', count(*) FROM fact_tracks
+UNION ALL SELECT 'fact_albums', count(*) FROM fact_albums"""
+
+FACT_PREVIEW_SQL = WAREHOUSE_SQL + """
+SELECT * FROM (SELECT 'artist' AS kind, user_id, artist_id AS item_id, artist_id, rank, playcount_artist AS playcount
+               FROM fact_artists ORDER BY 2 NULLS LAST, 5 NULLS LAST, 3 NULLS LAST, 4 NULLS LAST, 6 NULLS LAST LIMIT 10)
+UNION ALL
+SELECT * FROM (SELECT 'track', user_id, track_id, artist_id, rank, playcount_track FROM fact_tracks
+               ORDER BY 2 NULLS LAST, 5 NULLS LAST, 3 NULLS LAST, 4 NULLS LAST, 6 NULLS LAST LIMIT 10)
+UNION ALL
+SELECT * FROM (SELECT 'album', user_id, album_id, artist_id, rank, playcount_album FROM fact_albums
+               ORDER BY 2 NULLS LAST, 5 NULLS LAST, 3 NULLS LAST, 4 NULLS LAST, 6 NULLS LAST LIMIT 10)"""
+
+
+def _by_plays_sql(fact: str, item: str, plays: str) -> str:
+    return WAREHOUSE_SQL + f"""
+SELECT {item}, CAST(sum({plays}) AS BIGINT) AS total_plays FROM {fact} GROUP BY {item}
+ORDER BY total_plays DESC NULLS LAST, {item} NULLS LAST LIMIT 10"""
+
+
+ARTISTS_BY_TOTAL_PLAYS_SQL = _by_plays_sql("fact_artists", "artist_id", "playcount_artist")
+TRACKS_BY_TOTAL_PLAYS_SQL = _by_plays_sql("fact_tracks", "track_id", "playcount_track")
+ALBUMS_BY_TOTAL_PLAYS_SQL = _by_plays_sql("fact_albums", "album_id", "playcount_album")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.functions import cut_chars
-from ranklens.plans.warehouse import Warehouse
+from ranklens.plans import popularity, quality, sharing
+from ranklens.plans.warehouse import WAREHOUSE_SQL, Warehouse, results_sql
 from ranklens.schemas import ServingTable
 
 ARTIST_NAME_CHARS = 500
@@ -111,3 +112,27 @@ def add_missing_total_users(old: DataFrame) -> DataFrame:
     if "total_users" in old.columns:
         return old
     return old.withColumn("total_users", F.lit(None).cast("int"))
+
+
+ARTIST_NAME_LOOKUP_SQL = WAREHOUSE_SQL + """
+SELECT artist_id AS id, substring(artist_name, 1, 500) AS name FROM dim_artist WHERE artist_id IS NOT NULL"""
+SONG_NAME_LOOKUP_SQL = WAREHOUSE_SQL + "SELECT track_id AS id, substring(track_name, 1, 450) AS name FROM dim_track"
+ALBUM_NAME_LOOKUP_SQL = WAREHOUSE_SQL + "SELECT album_id AS id, substring(album_name, 1, 500) AS name FROM dim_album"
+
+
+
+
+METRICS_TABLE_SQL = results_sql(
+    [("a", popularity.ARTIST_MENTION_STATS_SQL), ("b", sharing.ITEMS_PER_USER_STATS_SQL)],
+    "SELECT 5 AS query, average, median, standard_deviation FROM a "
+    "UNION ALL SELECT 7, average, median, standard_deviation FROM b")
+
+SINGLE_VALUES_TABLE_SQL = results_sql(
+    [("q6", popularity.LONG_TAIL_HEAD_SHARE_SQL), ("q10", sharing.LOYAL_LISTENERS_TOTAL_SQL),
+     ("q21", quality.INCOMPLETE_USERS_COUNT_SQL), ("q22", quality.OUTLIER_USERS_COUNT_SQL),
+     ("q23", quality.LOW_COVERAGE_COUNT_SQL)],
+    "SELECT 6 AS query, CAST(value AS DOUBLE) AS value FROM q6 "
+    "UNION ALL SELECT 10, CAST(value AS DOUBLE) FROM q10 "
+    "UNION ALL SELECT 21, CAST(total_users_with_issues AS DOUBLE) FROM q21 "
+    "UNION ALL SELECT 22, CAST(outlier_count AS DOUBLE) FROM q22 "
+    "UNION ALL SELECT 23, CAST(value AS DOUBLE) FROM q23")

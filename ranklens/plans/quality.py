@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ranklens.operators.distribution import frequency, tail_count
 from ranklens.operators.profile import side_by_side
 from ranklens.plans import sharing
-from ranklens.plans.warehouse import Warehouse
+from ranklens.plans.warehouse import WAREHOUSE_SQL, Warehouse
 from ranklens.sources.raw import RawTables
 from ranklens.functions import valid_playcount
 
@@ -99,3 +99,47 @@ def raw_input_validation(raw: RawTables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+CROSS_LIST_POPULARITY_SQL = WAREHOUSE_SQL + """,
+ids AS (SELECT artist_id FROM fact_tracks WHERE artist_id IS NOT NULL
+        UNION SELECT artist_id FROM fact_artists WHERE artist_id IS NOT NULL),
+c AS (SELECT i.artist_id,
+        (SELECT count(*) FROM fact_tracks t WHERE t.artist_id = i.artist_id) AS song_frequency,
+        (SELECT count(*) FROM fact_artists a WHERE a.artist_id = i.artist_id) AS artist_frequency FROM ids i)
+SELECT artist_id, song_frequency, artist_frequency, abs(song_frequency - artist_frequency) AS difference FROM c"""
+
+DIVERSE_ARTISTS_SQL = WAREHOUSE_SQL + """,
+ids AS (SELECT artist_id FROM fact_artists WHERE artist_id IS NOT NULL
+        UNION SELECT artist_id FROM fact_tracks WHERE artist_id IS NOT NULL AND track_id IS NOT NULL)
+SELECT i.artist_id,
+  (SELECT count(DISTINCT user_id) FROM fact_artists a WHERE a.artist_id = i.artist_id) AS listeners,
+  (SELECT count(DISTINCT track_id) FROM fact_tracks t WHERE t.artist_id = i.artist_id) AS songs
+FROM ids i"""
+
+INCOMPLETE_USERS_COUNT_SQL = WAREHOUSE_SQL + """,
+p AS (SELECT u.country, u.total_scrobbles,
+        (SELECT count(DISTINCT artist_id) FROM fact_artists f WHERE f.user_id = u.user_id) AS a,
+        (SELECT count(DISTINCT track_id) FROM fact_tracks f WHERE f.user_id = u.user_id) AS t,
+        (SELECT count(DISTINCT album_id) FROM fact_albums f WHERE f.user_id = u.user_id) AS b
+      FROM dim_user u)
+SELECT count(*) AS total_users_with_issues FROM p
+WHERE country IS NULL OR total_scrobbles IS NULL OR a < 50 OR t < 50 OR b < 50"""
+
+OUTLIER_USERS_COUNT_SQL = WAREHOUSE_SQL + """,
+ident AS (SELECT user_id FROM fact_artists WHERE artist_id IS NOT NULL
+          UNION ALL SELECT user_id FROM fact_tracks WHERE track_id IS NOT NULL
+          UNION ALL SELECT user_id FROM fact_albums WHERE album_id IS NOT NULL),
+ipu AS (SELECT user_id, count(*) AS v FROM ident GROUP BY user_id),
+n AS (SELECT count(*) AS n FROM ipu),
+lo AS (SELECT min(v) AS p FROM ipu a WHERE (SELECT count(*) FROM ipu b WHERE b.v <= a.v) >= 0.01 * (SELECT n FROM n)),
+hi AS (SELECT min(v) AS p FROM ipu a WHERE (SELECT count(*) FROM ipu b WHERE b.v <= a.v) >= 0.99 * (SELECT n FROM n))
+SELECT count(*) AS outlier_count FROM ipu WHERE v <= (SELECT p FROM lo) OR v >= (SELECT p FROM hi)"""
+
+LOW_COVERAGE_ARTISTS_SQL = WAREHOUSE_SQL + """
+SELECT artist_id, count(*) AS appearances FROM fact_artists WHERE artist_id IS NOT NULL
+GROUP BY artist_id HAVING count(*) < 5"""
+
+LOW_COVERAGE_COUNT_SQL = WAREHOUSE_SQL + """
+SELECT count(*) AS value FROM (SELECT artist_id FROM fact_artists WHERE artist_id IS NOT NULL
+GROUP BY artist_id HAVING count(*) < 5) x"""

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.operators import ranking
+from ranklens.plans import popularity as _pop
+from ranklens.plans import publish as _pub
+from ranklens.plans import sharing as _share
+from ranklens.plans.warehouse import results_sql as _sql
 
 Get = Callable[[str], DataFrame]
 
@@ -141,3 +145,65 @@ REPORTS: dict[str, Callable[[Get], DataFrame]] = {
     "report_artist_pairs": report_artist_pairs,
     "report_artist_trios": report_artist_trios,
 }
+
+
+# Reference SQL (DuckDB) for the reports, built on the result SQL.
+REPORT_TOP_ARTISTS_SQL = _sql(
+    [("r", _pop.TOP_ARTISTS_BY_LISTENERS_SQL), ("l", _pub.ARTIST_NAME_LOOKUP_SQL)],
+    "SELECT l.name, r.listeners, r.participation_percentage FROM r JOIN l ON r.artist_id = l.id")
+REPORT_TOP_SONGS_SQL = _sql(
+    [("r", _pop.TOP_TRACKS_BY_LISTENERS_SQL), ("l", _pub.SONG_NAME_LOOKUP_SQL)],
+    "SELECT l.name, r.listeners, r.participation_percentage FROM r JOIN l ON r.song_id = l.id")
+REPORT_TOP_ALBUMS_SQL = _sql(
+    [("r", _pop.TOP_ALBUMS_BY_LISTENERS_SQL), ("l", _pub.ALBUM_NAME_LOOKUP_SQL)],
+    "SELECT l.name, r.listeners, r.participation_percentage FROM r JOIN l ON r.album_id = l.id")
+REPORT_MODAL_TOP_ARTIST_SQL = _sql(
+    [("r", _pop.FAVOURITE_ARTIST_COUNTS_SQL), ("l", _pub.ARTIST_NAME_LOOKUP_SQL)],
+    "SELECT l.name, r.frequency FROM r JOIN l ON r.artist_id = l.id ORDER BY r.frequency DESC, r.artist_id LIMIT 1")
+REPORT_ARTIST_MENTIONS_SQL = _sql(
+    [("r", _pop.ARTIST_MENTIONS_SQL), ("l", _pub.ARTIST_NAME_LOOKUP_SQL)],
+    "SELECT l.name, r.mentions FROM r JOIN l ON r.artist_id = l.id ORDER BY r.mentions DESC, r.artist_id LIMIT 100")
+REPORT_MENTION_METRICS_SQL = _pop.ARTIST_MENTION_STATS_SQL
+REPORT_LONG_TAIL_SQL = _pop.LONG_TAIL_HEAD_SHARE_SQL
+REPORT_ITEM_METRICS_SQL = _sql([("r", _share.ITEMS_PER_USER_STATS_SQL)], "SELECT average, median FROM r")
+REPORT_UNIQUE_ITEMS_SQL = _sql(
+    [("r", _share.DISTINCT_ITEMS_PER_USER_SQL)],
+    "SELECT user_id, amount_artists AS artists, amount_tracks AS songs, amount_albums AS albums FROM r "
+    "ORDER BY amount_artists, user_id NULLS LAST, amount_tracks, amount_albums LIMIT 100")
+REPORT_DUPLICATE_ARTISTS_SQL = _sql(
+    [("r", _share.SHARED_TOP3_ARTIST_LISTS_SQL), ("l", _pub.ARTIST_NAME_LOOKUP_SQL)],
+    "SELECT a.name AS artist1, b.name AS artist2, c.name AS artist3, r.total_users FROM r "
+    "JOIN l a ON r.artist_id_1 = a.id JOIN l b ON r.artist_id_2 = b.id JOIN l c ON r.artist_id_3 = c.id")
+REPORT_DUPLICATE_ALBUMS_SQL = _sql(
+    [("r", _share.SHARED_TOP3_ALBUM_LISTS_SQL), ("l", _pub.ALBUM_NAME_LOOKUP_SQL)],
+    "SELECT a.name AS album1, b.name AS album2, c.name AS album3, r.total_users FROM r "
+    "JOIN l a ON r.album_id_1 = a.id JOIN l b ON r.album_id_2 = b.id JOIN l c ON r.album_id_3 = c.id")
+REPORT_DUPLICATE_SONGS_SQL = _sql(
+    [("r", _share.SHARED_TOP3_TRACK_LISTS_SQL), ("l", _pub.SONG_NAME_LOOKUP_SQL)],
+    "SELECT a.name AS song1, b.name AS song2, c.name AS song3, r.total_users FROM r "
+    "JOIN l a ON r.track_id_1 = a.id JOIN l b ON r.track_id_2 = b.id JOIN l c ON r.track_id_3 = c.id")
+REPORT_LOYAL_LISTENERS_SQL = _sql([("r", _share.LOYAL_LISTENERS_TOTAL_SQL)], "SELECT CAST(value AS DOUBLE) AS value FROM r")
+REPORT_ARTIST_PAIRS_SQL = _sql(
+    [("r", _share.ARTIST_PAIRS_SQL), ("l", _pub.ARTIST_NAME_LOOKUP_SQL)],
+    "SELECT a.name AS artist1, b.name AS artist2, r.total_users FROM r "
+    "JOIN l a ON r.artist_1 = a.id JOIN l b ON r.artist_2 = b.id")
+REPORT_ARTIST_TRIOS_SQL = _sql(
+    [("r", _share.ARTIST_TRIOS_SQL), ("l", _pub.ARTIST_NAME_LOOKUP_SQL)],
+    "SELECT a.name AS artist1, b.name AS artist2, c.name AS artist3, r.total_users FROM r "
+    "JOIN l a ON r.artist_1 = a.id JOIN l b ON r.artist_2 = b.id JOIN l c ON r.artist_3 = c.id")
+SHARE_OF_SELECTION_SQL = _sql(
+    [("r", _pop.TOP_ARTISTS_BY_LISTENERS_SQL)],
+    """SELECT artist_id, ranking, share_pct,
+       CASE WHEN share_pct IS NOT NULL THEN coalesce(sum(share_pct) OVER (ORDER BY ranking, artist_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) END AS start_pct,
+       CASE WHEN share_pct IS NOT NULL THEN coalesce(sum(share_pct) OVER (ORDER BY ranking, artist_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) + share_pct END AS end_pct
+FROM (SELECT artist_id, ranking,
+             participation_percentage / NULLIF(sum(participation_percentage) OVER (), 0) * 100 AS share_pct FROM r) x""")
+RELATIVE_TO_LEADER_SQL = _sql(
+    [("r", _pop.ARTIST_MENTIONS_SQL), ("l", _pub.ARTIST_NAME_LOOKUP_SQL)],
+    """SELECT CAST(row_number() OVER (ORDER BY mentions DESC, artist_id) AS INTEGER) AS position,
+       CASE WHEN length(name) > 20 THEN substring(name, 1, 20) || '...' ELSE name END AS label, mentions,
+       CAST(mentions AS DOUBLE) / max(mentions) OVER () * 100 AS pct_of_max
+FROM (SELECT r.artist_id, l.name, r.mentions FROM r JOIN l ON r.artist_id = l.id
+      ORDER BY r.mentions DESC, r.artist_id LIMIT 100) x""")

@@ -153,3 +153,75 @@ class Warehouse:
         """Expose the tables to SQL under their warehouse names."""
         for name, df in self.tables().items():
             df.createOrReplaceTempView(name)
+
+
+def _norm_sql(x: str) -> str:
+    # DuckDB lower-cases dotted capital I without its combining dot; the JVM's
+    # root locale keeps it, so it is spelled out before lower-casing.
+    return f"trim(lower(replace({x}, 'İ', 'i' || chr(775))), ' ')"
+
+
+def _playcount_sql(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+
+def _item_sql(kind: str, table: str, title: str) -> str:
+    key = f"sha256(concat_ws('::', {_norm_sql(title)}, {_norm_sql('artist_name')}))"
+    aid = f"sha256({_norm_sql('artist_name')})"
+    return f"""
+dim_{kind} AS (
+  SELECT k AS {kind}_key, {title} AS {kind}_name, aid AS artist_key, k AS {kind}_id FROM (
+    SELECT k, {title}, aid, row_number() OVER (
+             PARTITION BY k ORDER BY aid NULLS LAST, length({title}) NULLS LAST, {title} NULLS LAST) AS rn
+    FROM (SELECT {key} AS k, {aid} AS aid, {title} FROM (SELECT DISTINCT {title}, artist_name FROM {table}) s) s2
+  ) s3 WHERE rn = 1),
+fact_{kind}s AS (
+  SELECT t.user_id, CASE WHEN d.{kind}_key IS NOT NULL THEN t.k END AS {kind}_id, t.aid AS artist_id, t.rank,
+         t.pc AS playcount_{kind}
+  FROM (SELECT user_id, rank, {key} AS k, {aid} AS aid, {_playcount_sql('playcount')} AS pc FROM {table}) t
+  LEFT JOIN dim_{kind} d ON d.{kind}_key = t.k AND d.artist_key = t.aid),"""
+
+
+# Reference SQL (DuckDB) for the seven warehouse tables over the raw views
+# listeners, top_artists, top_tracks and top_albums, as a WITH prefix that
+# the reference SQL of every analysis starts from.
+WAREHOUSE_SQL = f"""WITH
+dim_artist AS (
+  SELECT aid AS artist_id, artist_name, aid AS artist_key FROM (
+    SELECT aid, artist_name, row_number() OVER (
+             PARTITION BY aid ORDER BY length(artist_name) NULLS LAST, artist_name NULLS LAST) AS rn
+    FROM (SELECT sha256({_norm_sql('artist_name')}) AS aid, artist_name FROM (
+            SELECT artist_name FROM top_artists UNION SELECT artist_name FROM top_tracks
+            UNION SELECT artist_name FROM top_albums) n) n2
+  ) n3 WHERE rn = 1),
+dim_user AS (SELECT DISTINCT user_id, country, total_scrobbles FROM listeners),
+fact_artists AS (
+  SELECT user_id, sha256({_norm_sql('artist_name')}) AS artist_id, rank,
+         {_playcount_sql('playcount')} AS playcount_artist FROM top_artists),{_item_sql('track', 'top_tracks', 'track_name')}{_item_sql('album', 'top_albums', 'album_name')}
+noop AS (SELECT 1)
+"""
+
+ARTIST_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_artist"
+TRACK_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_track"
+ALBUM_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_album"
+LISTENER_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_user"
+ARTIST_FACTS_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_artists"
+TRACK_FACTS_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_tracks"
+ALBUM_FACTS_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_albums"
+
+
+def results_sql(results: list[tuple[str, str]], select: str) -> str:
+    """Reference SQL that names other results' SQL as CTEs, then selects."""
+    parts = [WAREHOUSE_SQL.rstrip()]
+    for name, sql in results:
+        body = sql[len(WAREHOUSE_SQL):].strip()
+        parts.append(f",\n{name} AS (\n{_inline(body)}\n)")
+    return "".join(parts) + "\n" + select
+
+
+def _inline(body: str) -> str:
+    """Turn ', a AS (...), b AS (...) SELECT ...' into a subquery with its own WITH."""
+    body = body.strip()
+    if body.startswith(","):
+        return "WITH " + body[1:].strip()
+    return body
