@@ -226,3 +226,123 @@ def relative_to_leader(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_input_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return _raw_input_validation(RawTables.read(spark, source_dir))
+
+
+# Jobs that store what they compute.  Each run works in a fresh folder below
+# the shared folder named by spark.checkpoint.dir; the library functions in
+# ranklens.plans.batches take any folder, so a caller can rerun or restart a
+# job in place.
+
+def _stores(spark: SparkSession, name: str):
+    from ranklens.session import new_run_dir
+    from ranklens.sources.store import TableStore
+
+    root = new_run_dir(spark, name)
+    return root, TableStore(spark, f"{root}/warehouse"), TableStore(spark, f"{root}/results")
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.batches import build_warehouse
+
+    _, wh, _ = _stores(spark, "warehouse_build")
+    return build_warehouse(spark, RawTables.read(spark, source_dir), wh)
+
+
+def _results_batch(spark: SparkSession, source_dir: str, group: str) -> DataFrame:
+    from ranklens.plans.batches import build_warehouse, results_batch
+
+    _, wh, res = _stores(spark, f"{group}_results_batch")
+    build_warehouse(spark, RawTables.read(spark, source_dir), wh)
+    return results_batch(spark, wh.root, res, group)
+
+
+def popularity_results_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_batch(spark, source_dir, "popularity")
+
+
+def list_results_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_batch(spark, source_dir, "list")
+
+
+def position_results_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_batch(spark, source_dir, "position")
+
+
+def quality_results_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_batch(spark, source_dir, "quality")
+
+
+def warehouse_inspection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the warehouse, then open the stored tables and show
+    their row counts, fact previews and top play totals."""
+    from ranklens.plans import inspection
+    from ranklens.plans.batches import build_warehouse
+
+    _, wh, _ = _stores(spark, "warehouse_inspection")
+    build_warehouse(spark, RawTables.read(spark, source_dir), wh)
+    stored = Warehouse.read(spark, wh.root)
+    counts = inspection.warehouse_row_counts(stored)
+    counts.show(truncate=False)
+    inspection.fact_preview(stored).show(30, truncate=False)
+    for view in (inspection.artists_by_total_plays, inspection.tracks_by_total_plays,
+                 inspection.albums_by_total_plays):
+        view(stored).show(truncate=False)
+    return counts
+
+
+def name_lookups_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.batches import build_warehouse, publish_lookups
+    from ranklens.sources.serving import ParquetServingStore
+
+    root, wh, res = _stores(spark, "name_lookups_publish")
+    build_warehouse(spark, RawTables.read(spark, source_dir), wh)
+    return publish_lookups(spark, wh.root, res, ParquetServingStore(spark, f"{root}/serving"), "lookups")
+
+
+def serving_results_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.batches import build_warehouse, publish_lookups, publish_results, results_batch
+    from ranklens.plans.catalog import RESULT_GROUPS
+    from ranklens.sources.serving import ParquetServingStore
+
+    root, wh, res = _stores(spark, "serving_results_publish")
+    build_warehouse(spark, RawTables.read(spark, source_dir), wh)
+    for group in RESULT_GROUPS:
+        results_batch(spark, wh.root, res, group)
+    serving = ParquetServingStore(spark, f"{root}/serving")
+    publish_lookups(spark, wh.root, res, serving, "publish")
+    return publish_results(spark, wh.root, res, serving, "publish")
+
+
+def dashboard_reports_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.batches import build_reports, build_warehouse, results_batch
+    from ranklens.plans.catalog import RESULT_GROUPS
+    from ranklens.sources.store import TableStore
+
+    root, wh, res = _stores(spark, "dashboard_reports_build")
+    build_warehouse(spark, RawTables.read(spark, source_dir), wh)
+    for group in RESULT_GROUPS:
+        results_batch(spark, wh.root, res, group)
+    return build_reports(spark, wh.root, res, TableStore(spark, f"{root}/reports"))
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.batches import full_refresh as _full_refresh
+    from ranklens.session import new_run_dir
+
+    return _full_refresh(spark, RawTables.read(spark, source_dir), new_run_dir(spark, "full_refresh"))
+
+
+def result_schema_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the shared top-three artist lists in the old one-id layout, then
+    upgrade that table to the three-slot layout in a new location."""
+    from pyspark.sql import functions as F
+
+    from ranklens.plans.batches import upgrade_shared_prefix_results
+
+    _, _, res = _stores(spark, "result_schema_upgrade")
+    r = results(spark, source_dir)
+    old = r.get("shared_top3_artist_lists").select(
+        F.col("ranking_triple").alias("ranking"), F.col("artist_id_1").alias("artist_id"))
+    res.write(old, "top_10_duplicated_artists_one_id")
+    return upgrade_shared_prefix_results(spark, res, "top_10_duplicated_artists_one_id", "artist_id",
+                                         "top_10_duplicated_artists", r.get("artist_name_lookup"))

@@ -82,7 +82,9 @@ def leaderboard(
         .groupBy(item)
         .agg(F.countDistinct(user).alias("listeners"), F.sum(plays).alias("plays"))
     )
-    total = per_item.agg(F.sum("plays").alias("_total"))
+    # The total reads listeners too, so both branches share one aggregate
+    # subtree and its shuffle is computed once and reused.
+    total = per_item.agg(F.sum(F.when(F.col("listeners") >= 0, F.col("plays"))).alias("_total"))
     measures = [F.desc("listeners"), F.desc_nulls_last("plays")]
     top = ranked_top_k(per_item, measures + [F.asc(item)], measures, k)
     return top.crossJoin(F.broadcast(total)).select(

@@ -26,28 +26,43 @@ def artist_dimension(top_artists: DataFrame, top_tracks: DataFrame, top_albums:
     """One row per artist id over all three lists, plus a NULL-id row when a
     name is NULL.  The display name is the shortest raw spelling, ties to the
     smallest by code point."""
-    names = (
+    names = spellings(
         top_artists.select("artist_name")
         .unionByName(top_tracks.select("artist_name"))
-        .unionByName(top_albums.select("artist_name"))
-        .distinct()
+        .unionByName(top_albums.select("artist_name")),
+        ["artist_name"],
     )
     best = (
         names.withColumn("artist_id", artist_id("artist_name"))
         .groupBy("artist_id")
-        .agg(F.min(F.struct(F.length("artist_name").alias("len"), F.col("artist_name").alias("name"))).alias("best"))
+        .agg(
+            F.min(F.struct(F.length("artist_name").alias("len"), F.col("artist_name").alias("name"))).alias("best"),
+            F.sum("_rows").alias("_rows"),
+        )
+        .where(F.col("_rows") > 0)
     )
     return best.select("artist_id", F.col("best.name").alias("artist_name"), F.col("artist_id").alias("artist_key"))
 
 
+def spellings(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct raw spellings with the number of rows carrying each.
+
+    Keys are hashed once per spelling instead of once per row.  The row count
+    is carried up to the per-key aggregate (and checked there), which keeps
+    this a real pre-aggregation: a bare distinct under a duplicate-insensitive
+    ``min`` would be removed by the optimizer, hashing and sorting every raw
+    row instead."""
+    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def item_dimension(items: DataFrame, title: str, kind: str) -> DataFrame:
     """One row per item key (normalised title plus artist).
 
     The representative row has the smallest non-NULL artist id, then the
     shortest title (NULL last), then the smallest title by code point."""
-    spellings = items.select(title, "artist_name").distinct()
     best = (
-        spellings.withColumn("key", item_key(title, "artist_name"))
+        spellings(items, [title, "artist_name"])
+        .withColumn("key", item_key(title, "artist_name"))
         .withColumn("aid", artist_id("artist_name"))
         .groupBy("key")
         .agg(
@@ -59,8 +74,10 @@ def item_dimension(items: DataFrame, title: str, kind: str) -> DataFrame:
                     F.length(title).alias("len"),
                     F.col(title).alias("title"),
                 )
-            ).alias("best")
+            ).alias("best"),
+            F.sum("_rows").alias("_rows"),
         )
+        .where(F.col("_rows") > 0)
     )
     return best.select(
         F.col("key").alias(f"{kind}_key"),
@@ -98,7 +115,10 @@ def item_facts(items: DataFrame, dimension: DataFrame, title: str, kind: str) ->
         valid_playcount("playcount").alias(f"playcount_{kind}"),
     )
     dim = dimension.select(F.col(f"{kind}_key").alias("_dkey"), F.col("artist_key").alias("_dartist"))
-    joined = rows.join(dim, (rows["_key"] == dim["_dkey"]) & (rows["artist_id"] == dim["_dartist"]), "left")
+    # Keys are never NULL; the null-safe comparison only keeps the optimizer
+    # from adding an IS NOT NULL test on the key that it would push below the
+    # dimension's aggregate, hashing every raw row a second time.
+    joined = rows.join(dim, rows["_key"].eqNullSafe(dim["_dkey"]) & (rows["artist_id"] == dim["_dartist"]), "left")
     return joined.select(
         "user_id",
         F.when(F.col("_dkey").isNotNull(), F.col("_key")).alias(f"{kind}_id"),

@@ -21,8 +21,22 @@ def table_path(source_dir: str, table: str, suffix: str = ".parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}{suffix}"
 
 
-def read_raw_parquet(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(source_dir, table))
+def read_raw_parquet(spark: SparkSession, source_dir: str, table: str, spread: bool = True) -> DataFrame:
+    df = spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(source_dir, table))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has
+    cores (a few large row groups) over all cores before the per-row work.
+
+    A large input already arrives in many splits, so this is a no-op there;
+    it only pays one round-robin shuffle when the files are too coarse to keep
+    the cores busy."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
