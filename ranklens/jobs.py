@@ -346,3 +346,56 @@ def result_schema_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
     res.write(old, "top_10_duplicated_artists_one_id")
     return upgrade_shared_prefix_results(spark, res, "top_10_duplicated_artists_one_id", "artist_id",
                                          "top_10_duplicated_artists", r.get("artist_name_lookup"))
+
+
+def latest_lists_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every list export into a fresh current-lists table (each export
+    merged twice, to show that a repeated merge changes nothing)."""
+    from ranklens.plans.upserts import list_rows, merge_latest_lists, upsert
+    from ranklens.session import new_run_dir
+    from ranklens.sources.store import VersionedTable
+
+    table = VersionedTable(spark, new_run_dir(spark, "latest_lists"))
+    rows = list_rows(RawTables.read(spark, source_dir))
+    upsert(table, rows, merge_latest_lists)
+    return upsert(table, rows, merge_latest_lists)
+
+
+def listener_profile_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every profile export into a fresh profile table (twice, as above)."""
+    from ranklens.plans.upserts import merge_listener_profiles, upsert
+    from ranklens.session import new_run_dir
+    from ranklens.sources.store import VersionedTable
+
+    table = VersionedTable(spark, new_run_dir(spark, "listener_profiles"))
+    rows = RawTables.read(spark, source_dir).listeners
+    upsert(table, rows, merge_listener_profiles)
+    return upsert(table, rows, merge_listener_profiles)
+
+
+def stream_artist_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.session import new_run_dir
+    from ranklens.streaming.leaderboard import stream_artist_mentions as _run
+
+    return _run(spark, source_dir, new_run_dir(spark, "stream_artist_mentions"))
+
+
+def stream_artist_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.session import new_run_dir
+    from ranklens.streaming.leaderboard import stream_artist_leaderboard as _run
+
+    return _run(spark, source_dir, new_run_dir(spark, "stream_artist_leaderboard"))
+
+
+def export_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.session import new_run_dir
+    from ranklens.streaming.volume import export_volume_by_day as _run
+
+    return _run(spark, source_dir, new_run_dir(spark, "export_volume_by_day"))
+
+
+def list_snapshot_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.session import new_run_dir
+    from ranklens.streaming.ingest import ingest_lists
+
+    return ingest_lists(spark, source_dir, new_run_dir(spark, "list_snapshot_stream_ingest"))

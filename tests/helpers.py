@@ -47,6 +47,8 @@ def baskets_as_artists(baskets: dict[int, str]) -> list[tuple]:
 def canon(rows) -> list[tuple]:
     """Rows as sorted tuples with doubles rounded to 6 places."""
     def norm(v):
+        if isinstance(v, dt.datetime) and v.tzinfo is not None:
+            return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         if isinstance(v, float):
             return None if math.isnan(v) else round(v, 6)
         if isinstance(v, list):
