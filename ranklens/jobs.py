@@ -399,3 +399,57 @@ def list_snapshot_stream_ingest(spark: SparkSession, source_dir: str) -> DataFra
     from ranklens.streaming.ingest import ingest_lists
 
     return ingest_lists(spark, source_dir, new_run_dir(spark, "list_snapshot_stream_ingest"))
+
+
+def approx_artist_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import approximate
+
+    return approximate.approx_artist_listeners(warehouse(spark, source_dir))
+
+
+def items_per_user_percentiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import approximate
+
+    return approximate.items_per_user_percentiles_approx(warehouse(spark, source_dir))
+
+
+def approx_top_artists_by_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import approximate
+
+    return approximate.approx_top_artists_by_mentions(warehouse(spark, source_dir))
+
+
+def frequent_artist_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import associations
+
+    return associations.frequent_artist_itemsets(warehouse(spark, source_dir))
+
+
+def artist_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import associations
+
+    return associations.artist_association_rules(warehouse(spark, source_dir))
+
+
+def country_top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import audience
+
+    return audience.country_top_artists(warehouse(spark, source_dir))
+
+
+def listener_taste_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import taste
+
+    return taste.listener_taste_clusters(warehouse(spark, source_dir))
+
+
+def artist_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import taste
+
+    return taste.artist_recommendations(warehouse(spark, source_dir))
+
+
+def artist_cooccurrence_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import taste
+
+    return taste.artist_cooccurrence_communities(warehouse(spark, source_dir))
