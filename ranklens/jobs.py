@@ -453,3 +453,11 @@ def artist_cooccurrence_communities(spark: SparkSession, source_dir: str) -> Dat
     from ranklens.plans import taste
 
     return taste.artist_cooccurrence_communities(warehouse(spark, source_dir))
+
+
+def primary_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results(spark, source_dir).get("primary_key_audit")
+
+
+def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return results(spark, source_dir).get("foreign_key_audit")

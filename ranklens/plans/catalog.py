@@ -50,12 +50,15 @@ WAREHOUSE_RESULTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "artists_by_total_plays": inspection.artists_by_total_plays,
     "tracks_by_total_plays": inspection.tracks_by_total_plays,
     "albums_by_total_plays": inspection.albums_by_total_plays,
+    "listener_dimension": lambda w: w.dim_user,
 }
 
 # Results collected from other results.
 DERIVED_RESULTS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = {
     "metrics_table": publish.metrics_table,
     "single_values_table": publish.single_values_table,
+    "primary_key_audit": publish.primary_key_audit,
+    "foreign_key_audit": publish.foreign_key_audit,
 }
 
 RESULT_GROUPS = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.functions import cut_chars
-from ranklens.plans import popularity, quality, sharing
+from ranklens.plans import popularity, positions, quality, sharing
 from ranklens.plans.warehouse import WAREHOUSE_SQL, Warehouse, results_sql
 from ranklens.schemas import ServingTable
 
@@ -136,3 +136,82 @@ SINGLE_VALUES_TABLE_SQL = results_sql(
     "UNION ALL SELECT 21, CAST(total_users_with_issues AS DOUBLE) FROM q21 "
     "UNION ALL SELECT 22, CAST(outlier_count AS DOUBLE) FROM q22 "
     "UNION ALL SELECT 23, CAST(value AS DOUBLE) FROM q23")
+
+
+PRIMARY_KEY_CHECKS = (
+    ("dim_user", "listener_dimension", ("user_id",)),
+    ("artists", "artist_name_lookup", ("id",)),
+    ("songs", "song_name_lookup", ("id",)),
+    ("albums", "album_name_lookup", ("id",)),
+    ("items_per_user", "items_per_user", ("user_id",)),
+    ("unique_items", "distinct_items_per_user", ("user_id",)),
+    ("same_top_1_and_2", "same_artist_top_two_tracks", ("id_artist_position_1", "id_artist_position_2")),
+)
+
+FOREIGN_KEY_CHECKS = (
+    ("artist_mentions", "artist_id", "artist_name_lookup"),
+    ("favourite_artist_counts", "artist_id", "artist_name_lookup"),
+    ("cross_list_popularity", "artist_id", "artist_name_lookup"),
+    ("diverse_artists", "artist_id", "artist_name_lookup"),
+    ("top_tracks_by_listeners", "song_id", "song_name_lookup"),
+    ("top_albums_by_listeners", "album_id", "album_name_lookup"),
+    ("shared_top3_artist_lists", "artist_id_1", "artist_name_lookup"),
+    ("shared_top3_artist_lists", "artist_id_2", "artist_name_lookup"),
+    ("shared_top3_artist_lists", "artist_id_3", "artist_name_lookup"),
+)
+
+
+def primary_key_audit(results: Callable[[str], DataFrame]) -> DataFrame:
+    """NULL and repeated keys of the tables that serving keys."""
+    return union_all([key_audit(results(source), list(key), name) for name, source, key in PRIMARY_KEY_CHECKS])
+
+
+def foreign_key_audit(results: Callable[[str], DataFrame]) -> DataFrame:
+    """Result rows whose non-NULL id is missing from its name lookup."""
+    return union_all([orphan_audit(results(table), column, results(lookup), table)
+                      for table, column, lookup in FOREIGN_KEY_CHECKS])
+
+
+def _key_audit_sql(name: str, sql: str, key: tuple[str, ...]) -> tuple[str, str]:
+    any_null = " OR ".join(f"{k} IS NULL" for k in key)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in key)
+    cols = ", ".join(key)
+    return (name, sql), (
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name} WHERE {any_null}) AS null_keys, "
+        f"(SELECT count(*) FROM (SELECT {cols} FROM {name} WHERE {not_null} GROUP BY {cols} HAVING count(*) > 1) d) "
+        f"AS duplicate_keys")
+
+
+_PK_PARTS = [_key_audit_sql(name, sql, key) for name, sql, key in (
+    ("dim_user_rows", WAREHOUSE_SQL + "SELECT * FROM dim_user", ("user_id",)),
+    ("artists", ARTIST_NAME_LOOKUP_SQL, ("id",)),
+    ("songs", SONG_NAME_LOOKUP_SQL, ("id",)),
+    ("albums", ALBUM_NAME_LOOKUP_SQL, ("id",)),
+    ("items_per_user", sharing.ITEMS_PER_USER_SQL, ("user_id",)),
+    ("unique_items", sharing.DISTINCT_ITEMS_PER_USER_SQL, ("user_id",)),
+    ("same_top_1_and_2", positions.SAME_ARTIST_TOP_TWO_TRACKS_SQL, ("id_artist_position_1", "id_artist_position_2")),
+)]
+
+PRIMARY_KEY_AUDIT_SQL = results_sql(
+    [p[0] for p in _PK_PARTS],
+    " UNION ALL ".join(p[1] for p in _PK_PARTS).replace("'dim_user_rows'", "'dim_user'"))
+
+_FK_SOURCES = {
+    "artist_mentions": popularity.ARTIST_MENTIONS_SQL,
+    "favourite_artist_counts": popularity.FAVOURITE_ARTIST_COUNTS_SQL,
+    "cross_list_popularity": quality.CROSS_LIST_POPULARITY_SQL,
+    "diverse_artists": quality.DIVERSE_ARTISTS_SQL,
+    "top_tracks_by_listeners": popularity.TOP_TRACKS_BY_LISTENERS_SQL,
+    "top_albums_by_listeners": popularity.TOP_ALBUMS_BY_LISTENERS_SQL,
+    "shared_top3_artist_lists": sharing.SHARED_TOP3_ARTIST_LISTS_SQL,
+    "artist_name_lookup": ARTIST_NAME_LOOKUP_SQL,
+    "song_name_lookup": SONG_NAME_LOOKUP_SQL,
+    "album_name_lookup": ALBUM_NAME_LOOKUP_SQL,
+}
+
+FOREIGN_KEY_AUDIT_SQL = results_sql(
+    list(_FK_SOURCES.items()),
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS orphans FROM {t} "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT id FROM {lk})"
+        for t, c, lk in FOREIGN_KEY_CHECKS))
