@@ -10,10 +10,11 @@ partition is split by AQE's skew handling rather than built as one array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklens.operators.ranking import ranked_top_k
+from ranklens.session import ensure_checkpoint_dir
 
 
 def prefix_slots(facts: DataFrame, item: str, depth: int, user: str = "user_id", rank: str = "rank",
@@ -114,25 +115,54 @@ def top_combinations(basket_rows: DataFrame, size: int, k: int, names: list[str]
 
 def top_pairs(basket_rows: DataFrame, k: int = 50, names: tuple[str, str] = ("artist_1", "artist_2"),
               candidates: int | None = 200) -> DataFrame:
-    """The ``k`` unordered item pairs shared by the most users, exactly.
-
-    A pair's users never exceed either item's users.  With ``candidates``
-    set, the pairs among the ``candidates`` items with the most users are
-    counted first; the k-th largest of those counts, L, is a lower bound of the
-    true k-th count, so only items with at least L users can be in the answer
-    and the full pair count runs on those items only.  The answer is the same
-    as counting every pair; only the work shrinks."""
+    """The ``k`` unordered item pairs shared by the most users, exactly."""
+    return top_combinations_exact(basket_rows, 2, k, list(names), candidates)
+
+
+def top_combinations_exact(basket_rows: DataFrame, size: int, k: int, names: list[str],
+                           candidates: int | None = 200) -> DataFrame:
+    """The ``k`` unordered combinations shared by the most users, exactly,
+    counting as few combinations as the data allows.
+
+    A combination's users never exceed any of its items' users.  The
+    combinations among the ``candidates`` items with the most users are
+    counted first, on small integer codes that keep the items' order (a
+    table of at most C(candidates, size) rows, checkpointed to the shared
+    folder); the k-th largest of those counts, L, is a lower bound of the
+    true k-th count, so only items with at least L users can be in the
+    answer.  When all such items are among the candidates the first count
+    already is the answer; otherwise the count is repeated over exactly those
+    items.  Either way the result equals counting every combination."""
     if candidates is None:
-        return top_combinations(basket_rows, 2, k, list(names))
+        return top_combinations(basket_rows, size, k, names)
     item_users = basket_rows.groupBy("_i").agg(F.count(F.lit(1)).alias("_users"))
     leaders = item_users.orderBy(F.desc("_users"), F.asc("_i")).limit(candidates)
-    probe = combination_counts(basket_rows.join(F.broadcast(leaders.select("_i")), "_i", "left_semi"), 2)
-    kth = probe.orderBy(F.desc("total_users")).limit(k)
-    bound = kth.agg(
-        F.when(F.count(F.lit(1)) >= k, F.min("total_users")).otherwise(F.lit(1)).alias("_bound")
-    )
-    eligible = item_users.crossJoin(F.broadcast(bound)).where(F.col("_users") >= F.col("_bound")).select("_i")
-    return top_combinations(basket_rows.join(eligible, "_i", "left_semi"), 2, k, list(names))
+    codes = order_codes(leaders.select("_i"))
+    coded_rows = basket_rows.join(F.broadcast(codes), "_i").select("_u", F.col("_code").alias("_i"))
+    ensure_checkpoint_dir(basket_rows.sparkSession)
+    probe = combination_counts(coded_rows, size).checkpoint()
+    kth = probe.orderBy(F.desc("total_users")).limit(k).agg(
+        F.count(F.lit(1)).alias("n"), F.min("total_users").alias("m")).first()
+    bound = kth["m"] if kth["n"] >= k else 1
+    # Users of the best item left out of the candidates (0 when none is).
+    outside = item_users.join(F.broadcast(leaders.select("_i")), "_i", "left_anti").agg(F.max("_users")).first()[0] or 0
+    if outside >= bound:
+        eligible = item_users.where(F.col("_users") >= bound).select("_i")
+        return top_combinations(basket_rows.join(eligible, "_i", "left_semi"), size, k, names)
+    cols = [f"item_{n}" for n in range(1, size + 1)]
+    order = [F.desc("total_users")] + [F.asc(c) for c in cols]
+    top = ranked_top_k(probe, order, [F.desc("total_users")], k)
+    for c in cols:
+        decode = F.broadcast(codes.select(F.col("_code").alias(c), F.col("_i").alias(f"_{c}")))
+        top = top.join(decode, c)
+    return top.select("ranking", *[F.col(f"_{c}").alias(n) for c, n in zip(cols, names)], "total_users")
+
+
+def order_codes(items: DataFrame, item: str = "_i", code: str = "_code") -> DataFrame:
+    """Integer codes 1..n for a small table of distinct items, in the items'
+    own order, so comparing codes compares the items.  Only for tables with a
+    known small bound (a top-n cut): the numbering window has no partition."""
+    return items.select(item, F.row_number().over(Window.orderBy(item)).alias(code))
 
 
 def restrict_to_top_items(basket_rows: DataFrame, item_rows: DataFrame, item: str, n: int) -> DataFrame:

@@ -14,12 +14,16 @@ from ranklens.plans.sharing import _identified_lists
 from ranklens.plans.warehouse import Warehouse
 
 
-def approx_artist_listeners(w: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listeners per artist (HyperLogLog++ with relative
-    standard deviation ``rsd``; small counts are exact in its sparse form)."""
+def approx_artist_listeners(w: Warehouse, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct listeners per artist from HyperLogLog sketches with
+    2^lg_k buckets (relative standard error about 1.04 / sqrt(2^lg_k)).
+
+    The sketch stays a short list or set of hashes while a group is small, so
+    the long tail of rarely listed artists costs a few bytes each and is
+    counted nearly exactly; only popular artists grow to full sketches."""
     rows = w.fact_artists.where(F.col("artist_id").isNotNull())
-    return rows.groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners_estimate"))
+    sketches = rows.groupBy("artist_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_hll"))
+    return sketches.select("artist_id", F.hll_sketch_estimate("_hll").cast("bigint").alias("listeners_estimate"))
 
 
 def items_per_user_percentiles_approx(w: Warehouse, accuracy: int = 10000) -> DataFrame:

@@ -10,7 +10,7 @@ from ranklens.operators.lists import (
     baskets,
     restrict_to_top_items,
     shared_prefixes,
-    top_combinations,
+    top_combinations_exact,
     top_pairs,
     uniform_prefix_users,
 )
@@ -82,12 +82,16 @@ def artist_pairs(w: Warehouse, k: int = 50) -> DataFrame:
 def artist_trios(w: Warehouse, k: int = 20, candidates: int | None = 100) -> DataFrame:
     """The k unordered trios among the ``candidates`` most-mentioned artists
     (rows with a user and an artist; ties at the cut by id) listed together
-    by the most users.  ``candidates=None`` counts trios of all artists."""
+    by the most users.  ``candidates=None`` counts trios of all artists.
+
+    Within that set the exact top k is found by bounding it from the trios of
+    the 40 artists with the most listeners first (see
+    :func:`top_combinations_exact`)."""
     rows = baskets(w.fact_artists, "artist_id")
     if candidates is not None:
         mentioned = w.fact_artists.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull())
         rows = restrict_to_top_items(rows, mentioned, "artist_id", candidates)
-    return top_combinations(rows, 3, k, ["artist_1", "artist_2", "artist_3"])
+    return top_combinations_exact(rows, 3, k, ["artist_1", "artist_2", "artist_3"], candidates=40)
 
 
 _IDENTIFIED_SQL = """,

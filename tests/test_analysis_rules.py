@@ -101,9 +101,16 @@ def test_pair_pruning_matches_full_count(spark):
     w = warehouse(spark, artists=baskets_as_artists(b))
     from ranklens.operators.lists import baskets, top_pairs
 
+    from ranklens.operators.lists import top_combinations_exact
+
     rows = baskets(w.fact_artists, "artist_id")
     for k in (1, 5, 50):
         assert canon(top_pairs(rows, k, candidates=3).collect()) == canon(top_pairs(rows, k, candidates=None).collect())
+        assert canon(top_pairs(rows, k, candidates=12).collect()) == canon(top_pairs(rows, k, candidates=None).collect())
+        names = ["a", "b", "c"]
+        full = canon(top_combinations_exact(rows, 3, k, names, candidates=None).collect())
+        assert canon(top_combinations_exact(rows, 3, k, names, candidates=4).collect()) == full
+        assert canon(top_combinations_exact(rows, 3, k, names, candidates=16).collect()) == full
 
 
 def test_reciprocal_rank_leaders(spark):
