@@ -27,6 +27,10 @@ def _counts(spark: SparkSession, rows: Iterable[tuple[str, int]], name_col: str,
     return spark.createDataFrame(list(rows), f"{name_col} STRING, {count_col} BIGINT")
 
 
+def by_rank(facts: DataFrame) -> DataFrame:
+    return facts.sortWithinPartitions("rank", "user_id")
+
+
 def build_warehouse(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
     """Write the seven warehouse tables, replacing any earlier build.
 
@@ -37,11 +41,14 @@ def build_warehouse(spark: SparkSession, raw: RawTables, store: TableStore) -> D
     written["dim_track"] = store.write(item_dimension(raw.top_tracks, "track_name", "track"), "dim_track")
     written["dim_album"] = store.write(item_dimension(raw.top_albums, "album_name", "album"), "dim_album")
     written["dim_user"] = store.write(listener_dimension(raw.listeners), "dim_user")
-    written["fact_artists"] = store.write(artist_facts(raw.top_artists), "fact_artists")
+    # Facts are sorted by rank inside each file: the many questions about the
+    # top of the lists (rank = 1, rank <= 3, rank <= 5) then skip most row
+    # groups through Parquet min/max statistics.
+    written["fact_artists"] = store.write(by_rank(artist_facts(raw.top_artists)), "fact_artists")
     written["fact_tracks"] = store.write(
-        item_facts(raw.top_tracks, store.read("dim_track"), "track_name", "track"), "fact_tracks")
+        by_rank(item_facts(raw.top_tracks, store.read("dim_track"), "track_name", "track")), "fact_tracks")
     written["fact_albums"] = store.write(
-        item_facts(raw.top_albums, store.read("dim_album"), "album_name", "album"), "fact_albums")
+        by_rank(item_facts(raw.top_albums, store.read("dim_album"), "album_name", "album")), "fact_albums")
     return _counts(spark, written.items(), "table_name")
 
 

@@ -3,6 +3,7 @@ the shared folder that stateful jobs (stores, checkpoints, streams) use."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # One machine: every task sees the local disk, so a scratch folder is
+        # shared.  A cluster must name its shared folder.
+        path = tempfile.mkdtemp(prefix="ranklens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
