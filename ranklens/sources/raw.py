@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ranklens.schemas import RAW_SCHEMAS
 
@@ -40,12 +39,14 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
-    """A headed CSV export as the declared schema; columns are picked by name."""
+    """A headed CSV export as the declared schema.
+
+    Every field is read as text (no inference) and columns are picked by
+    their header names, so extra or reordered columns do no harm; each is
+    then converted with ``try_cast``."""
     schema = RAW_SCHEMAS[table]
-    opts = {"header": "true", "escape": '"', "multiLine": "false", **options}
-    text = spark.read.options(**opts).schema(
-        StructType([StructField(f.name, StringType()) for f in schema.fields])
-    ).csv(path)
+    opts = {"header": "true", "escape": '"', "inferSchema": "false", **options}
+    text = spark.read.options(**opts).csv(path)
     return text.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
