@@ -461,3 +461,9 @@ def primary_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return results(spark, source_dir).get("foreign_key_audit")
+
+
+def artist_rank_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.snapshots import artist_rank_shifts as _shifts
+
+    return _shifts(RawTables.read(spark, source_dir))

@@ -206,3 +206,26 @@ def test_distinct_items_for_listeners_without_lists(spark):
     assert [tuple(r) for r in got] == [(1, 0, 0, 0), (1, 0, 0, 0)]
     assert sharing.items_per_user(w).count() == 0
     assert quality.incomplete_users_count(w).collect()[0][0] == 2
+
+
+def test_artist_rank_shifts_compare_the_two_newest_exports(spark):
+    import datetime as dt
+
+    from ranklens.plans.snapshots import artist_rank_shifts
+    from ranklens.plans.warehouse import artist_dimension
+    from tests.helpers import raw_tables
+
+    t0 = dt.datetime(2026, 3, 1)
+    t1, t2 = t0 + dt.timedelta(days=1), t0 + dt.timedelta(days=2)
+    rows = [
+        (1, 1, "A", "9", t0), (1, 2, "B", "9", t0),            # oldest export: ignored
+        (1, 3, "A", "9", t1), (1, 1, "B", "9", t1), (1, 2, "C", "9", t1),
+        (1, 1, "A", "9", t2), (1, 2, "B", "9", t2), (1, 4, "A", "9", t2),
+        (2, 1, "A", "9", t2),                                   # one export only
+        (3, 2, "B", "9", t1), (3, 2, "B", "9", t2), (3, None, "C", "9", t2),
+    ]
+    raw = raw_tables(spark, artists=rows)
+    names = {r.artist_id: r.artist_name
+             for r in artist_dimension(raw.top_artists, raw.top_tracks, raw.top_albums).collect()}
+    got = {names[r.artist_id]: tuple(r)[1:] for r in artist_rank_shifts(raw).collect()}
+    assert got == {"A": (1, 2.0, 1, 0, 0), "B": (2, -0.5, 0, 1, 1)}
