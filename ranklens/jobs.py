@@ -5,8 +5,9 @@ the folder that holds the raw exports (``listeners``, ``top_artists``,
 The analyses build the warehouse lazily from the raw exports, so each job
 reads only the tables and columns its plan needs; Catalyst prunes the rest.
 Jobs that store or publish (warehouse builds, result batches, serving
-tables, streams, upserts) live in :mod:`ranklens.pipelines` and
-:mod:`ranklens.streaming`.
+tables, upserts) are built on :mod:`ranklens.plans.batches` and
+:mod:`ranklens.plans.upserts`, streams on :mod:`ranklens.streaming`; their
+entry points here work in a fresh folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

@@ -9,7 +9,8 @@ Outputs report the rows actually stored, read back from the written tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ from ranklens.sources.serving import ParquetServingStore
 from ranklens.sources.store import TableStore
 
 
+# Independent outputs of one batch are submitted as concurrent Spark jobs;
+# small outputs then share the cluster instead of running one after another.
+PARALLEL_WRITES = 4
+
+
+def write_all(tasks: list[tuple[str, Callable[[], int]]], workers: int | None = None) -> list[tuple[str, int]]:
+    """Run (name, write) tasks concurrently; results keep the given order."""
+    with ThreadPoolExecutor(max_workers=workers or PARALLEL_WRITES) as pool:
+        futures = [(name, pool.submit(fn)) for name, fn in tasks]
+        return [(name, f.result()) for name, f in futures]
+
+
 def _counts(spark: SparkSession, rows: Iterable[tuple[str, int]], name_col: str, count_col: str = "row_count") -> DataFrame:
     return spark.createDataFrame(list(rows), f"{name_col} STRING, {count_col} BIGINT")
 
@@ -56,7 +69,8 @@ def store_results(spark: SparkSession, warehouse_path: str, results_store: Table
     """Compute each named result from the stored warehouse and store it under
     its name, replacing the earlier copy."""
     r = Results(Warehouse.read(spark, warehouse_path))
-    written = [(name, results_store.write(r.get(name), name)) for name in names]
+    frames = [(name, r.get(name)) for name in names]
+    written = write_all([(name, lambda df=df, name=name: results_store.write(df, name)) for name, df in frames])
     return _counts(spark, written, "result_name")
 
 
@@ -137,7 +151,8 @@ def build_reports(spark: SparkSession, warehouse_path: str, results_store: Table
     """Compute every dashboard report from the stored results and lookups and
     store it under its name (an empty report is stored empty)."""
     r = stored_results(spark, warehouse_path, results_store)
-    written = [(name, reports_store.write(fn(r), name)) for name, fn in reports.REPORTS.items()]
+    frames = [(name, fn(r)) for name, fn in reports.REPORTS.items()]
+    written = write_all([(name, lambda df=df, name=name: reports_store.write(df, name)) for name, df in frames])
     return _counts(spark, written, "report_name")
 
 
