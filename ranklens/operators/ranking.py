@@ -46,10 +46,14 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "ranki
     The rows are range-partitioned and sorted by ``order``; each row gets its
     position inside its partition from ``monotonically_increasing_id`` (the
     partition index sits in the upper bits), and the row counts of earlier
-    partitions, a table with one row per partition, are added on.  The sorted
-    shuffle is materialised once and read by both branches."""
+    partitions, a table with one row per partition, are added on.  The sorted,
+    tagged rows are checkpointed to the shared folder once, so the counts and
+    the numbering read the same partitions."""
+    from ranklens.session import ensure_checkpoint_dir
+
     mid = "_ranklens_mid"
-    sorted_df = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col(mid), 33)
     counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

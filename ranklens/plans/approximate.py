@@ -38,10 +38,13 @@ def items_per_user_percentiles_approx(w: Warehouse, accuracy: int = 10000) -> Da
     )
 
 
-def approx_top_artists_by_mentions(w: Warehouse, k: int = 100, max_items_tracked: int = 100000) -> DataFrame:
+def approx_top_artists_by_mentions(w: Warehouse, k: int = 100, max_items_tracked: int = 10000) -> DataFrame:
     """About the ``k`` most-mentioned artists with estimated mention counts,
-    from a frequent-items sketch tracking up to ``max_items_tracked`` items
-    (its count error shrinks as that grows)."""
+    from a frequent-items sketch tracking up to ``max_items_tracked`` items.
+
+    The sketch's count error is at most about 3.5 / max_items_tracked of all
+    rows (0.035 % with the default), one sketch per partition is shuffled,
+    and sketches merge exactly."""
     rows = w.fact_artists.where(F.col("artist_id").isNotNull())
     top = rows.agg(F.expr(f"approx_top_k(artist_id, {k}, {max_items_tracked})").alias("_top"))
     return top.select(F.explode("_top").alias("_t")).select(
