@@ -47,21 +47,27 @@ def by_rank(facts: DataFrame) -> DataFrame:
 def build_warehouse(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
     """Write the seven warehouse tables, replacing any earlier build.
 
-    Dimensions are written first; the track and album facts then join the
-    stored dimensions, so the dimension aggregates run once."""
-    written = {}
-    written["dim_artist"] = store.write(artist_dimension(raw.top_artists, raw.top_tracks, raw.top_albums), "dim_artist")
-    written["dim_track"] = store.write(item_dimension(raw.top_tracks, "track_name", "track"), "dim_track")
-    written["dim_album"] = store.write(item_dimension(raw.top_albums, "album_name", "album"), "dim_album")
-    written["dim_user"] = store.write(listener_dimension(raw.listeners), "dim_user")
-    # Facts are sorted by rank inside each file: the many questions about the
-    # top of the lists (rank = 1, rank <= 3, rank <= 5) then skip most row
-    # groups through Parquet min/max statistics.
-    written["fact_artists"] = store.write(by_rank(artist_facts(raw.top_artists)), "fact_artists")
-    written["fact_tracks"] = store.write(
-        by_rank(item_facts(raw.top_tracks, store.read("dim_track"), "track_name", "track")), "fact_tracks")
-    written["fact_albums"] = store.write(
-        by_rank(item_facts(raw.top_albums, store.read("dim_album"), "album_name", "album")), "fact_albums")
+    The dimensions and the artist facts are written first, as concurrent
+    jobs; the track and album facts then join the stored dimensions, so the
+    dimension aggregates run once."""
+    first = write_all([
+        ("dim_artist", lambda: store.write(artist_dimension(raw.top_artists, raw.top_tracks, raw.top_albums),
+                                           "dim_artist")),
+        ("dim_track", lambda: store.write(item_dimension(raw.top_tracks, "track_name", "track"), "dim_track")),
+        ("dim_album", lambda: store.write(item_dimension(raw.top_albums, "album_name", "album"), "dim_album")),
+        ("dim_user", lambda: store.write(listener_dimension(raw.listeners), "dim_user")),
+        # Facts are sorted by rank inside each file: the many questions about
+        # the top of the lists (rank = 1, rank <= 3, rank <= 5) then skip most
+        # row groups through Parquet min/max statistics.
+        ("fact_artists", lambda: store.write(by_rank(artist_facts(raw.top_artists)), "fact_artists")),
+    ])
+    second = write_all([
+        ("fact_tracks", lambda: store.write(
+            by_rank(item_facts(raw.top_tracks, store.read("dim_track"), "track_name", "track")), "fact_tracks")),
+        ("fact_albums", lambda: store.write(
+            by_rank(item_facts(raw.top_albums, store.read("dim_album"), "album_name", "album")), "fact_albums")),
+    ])
+    written = dict(first + second)
     return _counts(spark, written.items(), "table_name")
 
 
