@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.operators.profile import items_per_user
-from ranklens.plans.sharing import _identified_lists
+from ranklens.plans.sharing import identified_lists
 from ranklens.plans.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def approx_artist_listeners(w: Warehouse, lg_k: int = 14) -> DataFrame:
 def items_per_user_percentiles_approx(w: Warehouse, accuracy: int = 10000) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of items per user, each an
     observed value within 1/``accuracy`` of the exact rank."""
-    totals = items_per_user(_identified_lists(w))
+    totals = items_per_user(identified_lists(w))
     q = F.percentile_approx("total_items", [0.01, 0.5, 0.99], accuracy)
     return totals.agg(q.alias("_q")).select(
         F.col("_q")[0].cast("bigint").alias("p01"),

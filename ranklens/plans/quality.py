@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.operators.distribution import frequency, tail_count
+from ranklens.operators.profile import distinct_items_per_user as _distinct
+from ranklens.operators.profile import items_per_user as _items
 from ranklens.operators.profile import side_by_side
 from ranklens.plans import sharing
 from ranklens.plans.warehouse import WAREHOUSE_SQL, Warehouse
@@ -37,9 +39,7 @@ def diverse_artists(w: Warehouse) -> DataFrame:
 def incomplete_users_count(w: Warehouse, min_items: int = 50) -> DataFrame:
     """Listener rows with a NULL attribute or a list of fewer than
     ``min_items`` distinct items."""
-    from ranklens.operators.profile import distinct_items_per_user as _distinct
-
-    profile = _distinct(w.dim_user, sharing._identified_lists(w), ["amount_artists", "amount_tracks", "amount_albums"])
+    profile = _distinct(w.dim_user, sharing.identified_lists(w), ["amount_artists", "amount_tracks", "amount_albums"])
     issue = (
         F.col("country").isNull()
         | F.col("total_scrobbles").isNull()
@@ -53,9 +53,7 @@ def incomplete_users_count(w: Warehouse, min_items: int = 50) -> DataFrame:
 def outlier_users_count(w: Warehouse, low: float = 0.01, high: float = 0.99) -> DataFrame:
     """Users whose item total is at or beyond the low or high discrete
     percentile of item totals (bounds inclusive)."""
-    from ranklens.operators.profile import items_per_user as _items
-
-    return tail_count(_items(sharing._identified_lists(w)), "total_items", low, high)
+    return tail_count(_items(sharing.identified_lists(w)), "total_items", low, high)
 
 
 def low_coverage_artists(w: Warehouse, below: int = 5) -> DataFrame:

@@ -19,24 +19,26 @@ from ranklens.operators.profile import items_per_user as _items_per_user
 from ranklens.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 
-def _identified_lists(w: Warehouse):
+def identified_lists(w: Warehouse) -> list[tuple[str, DataFrame, str]]:
+    """(kind, fact, id column) for the three lists; rows count when the id is
+    not NULL."""
     return [("artist", w.fact_artists, "artist_id"), ("track", w.fact_tracks, "track_id"),
             ("album", w.fact_albums, "album_id")]
 
 
 def items_per_user(w: Warehouse) -> DataFrame:
     """Identified list rows per user over the three lists, fewest first."""
-    return _items_per_user(_identified_lists(w)).orderBy("total_items", F.asc_nulls_last("user_id"))
+    return _items_per_user(identified_lists(w)).orderBy("total_items", F.asc_nulls_last("user_id"))
 
 
 def items_per_user_stats(w: Warehouse) -> DataFrame:
     """Mean, discrete median and sample deviation of items per user."""
-    return summary_stats(_items_per_user(_identified_lists(w)), "total_items", median="discrete")
+    return summary_stats(_items_per_user(identified_lists(w)), "total_items", median="discrete")
 
 
 def distinct_items_per_user(w: Warehouse) -> DataFrame:
     """Distinct artists, tracks and albums for every listener dimension row."""
-    out = _distinct_items(w.dim_user.select("user_id"), _identified_lists(w),
+    out = _distinct_items(w.dim_user.select("user_id"), identified_lists(w),
                           ["amount_artists", "amount_tracks", "amount_albums"])
     return out.orderBy(F.asc_nulls_last("user_id"))
 

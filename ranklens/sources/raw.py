@@ -32,10 +32,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     A large input already arrives in many splits, so this is a no-op there;
     it only pays one round-robin shuffle when the files are too coarse to keep
     the cores busy."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:

@@ -37,9 +37,9 @@ def test_listener_estimates_within_error(w):
 
 def test_percentiles_within_rank_error(w):
     from ranklens.operators.profile import items_per_user
-    from ranklens.plans.sharing import _identified_lists
+    from ranklens.plans.sharing import identified_lists
 
-    values = sorted(r.total_items for r in items_per_user(_identified_lists(w)).collect())
+    values = sorted(r.total_items for r in items_per_user(identified_lists(w)).collect())
     n = len(values)
     row = approximate.items_per_user_percentiles_approx(w).collect()[0]
     for q, v in ((0.01, row.p01), (0.5, row.median), (0.99, row.p99)):
