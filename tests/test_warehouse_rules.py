@@ -15,6 +15,7 @@ def sha(text: str) -> str:
 
 
 def test_spellings_of_one_artist_share_an_id(spark):
+    # Made-up list rows: one name in several spellings, as exports carry them.
     composed = "Björk"
     decomposed = "Björk"
     w = warehouse(spark, artists=[(1, 1, composed, "1"), (1, 2, " björk ", "1"), (2, 1, "BJÖRK", "1"),
