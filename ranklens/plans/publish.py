@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.functions import cut_chars
@@ -87,11 +87,24 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+INT_RANGE = (-(2**31), 2**31 - 1)
+
+
+def _fit(source: str, sql_type: str, table: str) -> Column:
+    """Cast ``source`` to ``sql_type``; an integer that does not fit an INT
+    fails the job whatever the session's ANSI setting, instead of wrapping."""
+    c = F.col(source)
+    if sql_type != "INT":
+        return c.cast(sql_type)
+    lo, hi = INT_RANGE
+    return F.when(c.isNull() | c.between(lo, hi), c.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{table}.{source}: value does not fit INT: "), c.cast("string")))
+    ).cast("int")
+
+
 def conform(df: DataFrame, table: ServingTable) -> DataFrame:
-    """Select, rename and cast a result to its serving schema.  Casts run under
-    ANSI rules, so a value that does not fit fails the job instead of
-    wrapping."""
-    return df.select(*[F.col(source).cast(sql_type).alias(target) for target, source, sql_type in table.columns])
+    """Select, rename and cast a result to its serving schema."""
+    return df.select(*[_fit(source, sql_type, table.name).alias(target) for target, source, sql_type in table.columns])
 
 
 def upgrade_prefix_layout(old: DataFrame, item: str) -> DataFrame:

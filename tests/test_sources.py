@@ -56,3 +56,19 @@ def test_versioned_table_keeps_old_version_until_commit(spark, tmp_path):
     assert not store.exists("a")
     assert store.write(spark.createDataFrame([(1,), (2,)], "x INT"), "a") == 2
     assert store.write(spark.createDataFrame([(3,)], "x INT"), "a") == 1
+
+
+def test_conform_refuses_values_that_do_not_fit(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    from ranklens.plans.publish import conform
+
+    table = SERVING_TABLES["items_per_user"]
+    ok = spark.createDataFrame([(1, 5)], "user_id BIGINT, total_items BIGINT")
+    assert [tuple(r) for r in conform(ok, table).collect()] == [(1, 5)]
+    assert conform(ok, table).schema["items"].dataType.simpleString() == "int"
+    big = spark.createDataFrame([(1, 2**40)], "user_id BIGINT, total_items BIGINT")
+    with pytest.raises((PySparkException, CapturedException)):
+        conform(big, table).collect()
