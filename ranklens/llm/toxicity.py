@@ -19,8 +19,9 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Look-alike letters and digits, and the letters that they stand for.
 FOLDED = str.maketrans({
@@ -150,22 +151,22 @@ def _exceptions(sample: DataFrame, lexicon: Lexicon) -> list[str]:
     return [r["phrase"] for r in rows]
 
 
-def _densities(texts: DataFrame, lexicon: Lexicon, schema: str) -> DataFrame:
-    """Replaces the first column, a text, by its density."""
+def _densities(texts: DataFrame, lexicon: Lexicon, text_col: str, new_col: str) -> DataFrame:
+    """Adds the density of a text column; all other columns pass through."""
+    at = texts.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
-            found = [density(t.as_py() or "", automaton) for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), *batch.columns[1:]],
-                                             ["density", *batch.schema.names[1:]])
+            found = [density(t.as_py() or "", automaton) for t in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, new_col])
 
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(run, T.StructType([*texts.schema.fields, T.StructField(new_col, T.DoubleType())]))
 
 
 def _scaled(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
     """Fits the logistic scale of the score on a histogram of densities."""
-    rows = (_densities(sample, lexicon, "density double, toxic int")
+    rows = (_densities(sample, lexicon, "text", "density")
             .groupBy(F.round(F.least("density", F.lit(20.0)), 1).alias("x"), "toxic").count().collect())
     x, y, n = (np.array([r[k] for r in rows], float) for k in ("x", "toxic", "count"))
     design, beta = np.stack([np.ones_like(x), x], 1), np.zeros(2)
@@ -177,9 +178,17 @@ def _scaled(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
     return lexicon
 
 
+def _score(lexicon: Lexicon, density: str) -> Column:
+    return 1 / (1 + F.exp(-(F.col(density) * lexicon.slope + lexicon.offset)))
+
+
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, score`` for every row, from 0 to 1; null texts score as empty ones. Other columns are left out."""
-    columns = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("doc_id"))
-    kind = columns.schema["doc_id"].dataType.simpleString()
-    found = _densities(columns, lexicon, f"density double, doc_id {kind}")
-    return found.select("doc_id", (1 / (1 + F.exp(-(F.col("density") * lexicon.slope + lexicon.offset)))).alias("score"))
+    columns = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return _densities(columns, lexicon, "text", "density").select("doc_id", _score(lexicon, "density").alias("score"))
+
+
+def below_score(docs: DataFrame, lexicon: Lexicon, least: float, text_col: str = "text") -> DataFrame:
+    """The rows that score less than ``least``, with all their columns."""
+    scored = _densities(docs, lexicon, text_col, "_density")
+    return scored.where(_score(lexicon, "_density") < least).drop("_density")
