@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklens.llm import near_duplicates, packing, secrets, token_files, toxicity
+from ranklens.llm import near_duplicates, neighbours, packing, secrets, token_files, toxicity, vector_duplicates
 from ranklens.session import new_run_dir
 
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
@@ -60,3 +60,14 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out), "doc_id")
     scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    table = _table(spark, source_dir, "embeddings")
+    return neighbours.nearest_vectors(table, table.where("vec_id % 20 = 0"), 20)
+
+
+def duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings."""
+    return vector_duplicates.vector_duplicates(_table(spark, source_dir, "embeddings"))
