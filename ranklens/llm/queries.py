@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklens.llm import near_duplicates, neighbours, packing, secrets, token_files, toxicity, vector_duplicates
+from ranklens.llm import near_duplicates, neighbours, packing, pages, secrets, token_files, toxicity, vector_duplicates
 from ranklens.session import new_run_dir
 
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
@@ -71,3 +71,9 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and components of near-duplicate embeddings."""
     return vector_duplicates.vector_duplicates(_table(spark, source_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    table = _table(spark, source_dir, "pages")
+    return pages.extract_text(table, pages.train_labeller(table))
