@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklens.llm import near_duplicates, neighbours, packing, pages, secrets, token_files, toxicity, vector_duplicates
+from ranklens.llm import near_duplicates, neighbours, packing, pages, secrets, segmentations, token_files, toxicity, vector_duplicates
 from ranklens.session import new_run_dir
 
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
@@ -77,3 +77,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     table = _table(spark, source_dir, "pages")
     return pages.extract_text(table, pages.train_labeller(table))
+
+
+def sampled_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two different sampled segmentations of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentations.sample_segmentations(_table(spark, source_dir, "documents"), model, 2)
