@@ -188,8 +188,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = scratch.keep(banded.join(shared, "band"), "members")
     texts = scratch.keep(docs.join(members.select(F.col("row").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    roots = None
-    step = 0
+    roots, slots = None, 1
     while True:
         # The class of a row so far; rows without links are their own.
         now = members.withColumn("root", F.col("row"))
@@ -197,25 +196,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
             now = members.join(roots, members["row"] == roots["node"], "left").select(
                 "band", "row", F.coalesce("root", "row").alias("root"))
         now = scratch.keep(now, "members")
-        # Pivots: the members that are first in a few orders, found by one combined aggregate.
-        orders = [F.min(F.struct(F.xxhash64("row", F.lit(step * 1000 + k)), "row", "root"))["row"].alias(f"p{k}") for k in range(2**step)]
-        live = (now.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), *orders).where("low < high")
-                .select("band", F.array_distinct(F.array(*(f"p{k}" for k in range(2**step)))).alias("pivots")))
-        live = scratch.keep(live, "pivots")
-        if live.isEmpty():
+        # Pivots: the first member in each of some slots. Bands whose members are all of one class need no more.
+        slot = F.pmod(F.xxhash64("row", F.lit(slots)), F.lit(slots))
+        firsts = now.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("row", "root")).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
+        live = firsts.groupBy("band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("band")
+        pivots = scratch.keep(firsts.join(live, "band").select("band", "pivot.row", "pivot.root"), "pivots")
+        if pivots.isEmpty():
             break
-        pivots = live.select("band", F.explode("pivots").alias("pivot"))
-        where = now.select("band", F.col("row").alias("pivot"), F.col("root").alias("pivot_root"))
-        compared = now.join(pivots.join(where, ["band", "pivot"]), "band").where("root <> pivot_root")
-        pairs = compared.select(F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b")).distinct()
-        found = _verified(scratch.keep(pairs, "pairs"), texts, similarity)
-        links = scratch.keep(found, "links")
-        old = roots.select(F.col("node").alias("a"), F.col("root").alias("b")) if roots is not None else links.limit(0)
-        roots = connected_components(links.union(old), scratch)
+        met = pivots.select("band", F.col("row").alias("pivot"), F.col("root").alias("pivot_root"))
+        pairs = now.join(met, "band").where("root <> pivot_root").select(
+            F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b")).distinct()
+        links = scratch.keep(_verified(scratch.keep(pairs, "pairs"), texts, similarity), "links")
+        if not links.isEmpty():
+            old = links.limit(0) if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            roots = connected_components(links.union(old), scratch)
         # A pivot has met every other member of its band and needs no further comparison there.
-        members = (now.join(live.select("band"), "band").select("band", "row")
-                   .join(pivots.select("band", F.col("pivot").alias("row")), ["band", "row"], "left_anti"))
-        step = min(step + 1, 5)
+        members = (now.join(pivots.select("band").distinct(), "band", "left_semi").select("band", "row")
+                   .join(pivots.select("band", "row"), ["band", "row"], "left_anti"))
+        slots *= 8
     classes = distinct.select("doc_id", "row")
     if roots is not None:
         classes = classes.join(roots, F.col("row") == F.col("node"), "left").select("doc_id", F.coalesce("root", "row").alias("row"))

@@ -51,16 +51,21 @@ def pattern_spans(text: Column, kind: str, pattern: str, group: int, least: int)
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", size: int = TRAINING_STRINGS) -> DataFrame:
-    """``string, random``: digests of texts in three alphabets, and words of the same texts, ``size`` of each at most.
+    """``string, random``: salted digests of texts in four alphabets, and words of the same texts, ``size`` of each at most.
 
     The sample are the texts with the smallest hashes; every word of 8 or more
     characters without a digit counts as ordinary."""
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     chosen = (texts.select(F.sha2("text", 256).alias("digest"), F.substring("text", 1, 400).alias("opening"))
-              .orderBy("digest").limit(size // 4))
-    digest = F.sha2(F.concat(F.lit("salt"), F.col("digest")), 256)
-    base64 = F.base64(F.unhex(digest))
-    random = F.array(digest, base64, F.regexp_replace(base64, "[+/=]", ""), F.upper(F.regexp_replace(base64, "[+/=]", "")))
+              .orderBy("digest").limit(size // 16))
+
+    def alphabets(salt: int) -> list[Column]:
+        digest = F.sha2(F.concat(F.lit(f"{salt} "), F.col("digest")), 256)
+        base64 = F.base64(F.unhex(digest))
+        letters = F.regexp_replace(base64, "[+/=]", "")
+        return [digest, base64, letters, F.upper(letters)]
+
+    random = F.array(*(x for salt in range(4) for x in alphabets(salt)))
     words = F.regexp_extract_all("opening", F.lit(r"[A-Za-z_-]{8,}"), F.lit(0))
     return (chosen.select(F.explode(random).alias("string"), F.lit(True).alias("random"))
             .union(chosen.select(F.explode(words), F.lit(False)).limit(size)))
