@@ -74,17 +74,21 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", size: int = TRAINI
 def log_ratios(labelled: DataFrame) -> list[float]:
     """log P(next | character, random) - log P(next | character, ordinary), at 128 * character + next.
 
-    Counts have half an observation added for each of 64 next characters. The
-    result has 16,384 entries whatever the input."""
+    Four observations spread like the characters in general are added to each
+    character's own, half an observation to each of 64 characters in general.
+    The result has 16,384 entries whatever the input."""
     pairs = labelled.select("random", "string", F.explode(F.sequence(F.lit(1), F.length("string") - 1)).alias("i"))
     code = lambda at: F.ascii(F.substring("string", at, F.lit(1)))
     counts = (pairs.where("length(string) > 1").groupBy("random", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b"))
               .count().where("a < 128 and b < 128").collect())
     n = {(r["random"], r["a"], r["b"]): r["count"] for r in counts}
-    total: dict = {}
-    for (kind, a, _), k in n.items():
-        total[kind, a] = total.get((kind, a), 0) + k
-    chance = lambda kind, a, b: (n.get((kind, a, b), 0) + 0.5) / (total.get((kind, a), 0) + 32)
+    after, before, every = {}, {}, {}
+    for (kind, a, b), k in n.items():
+        after[kind, b] = after.get((kind, b), 0) + k
+        before[kind, a] = before.get((kind, a), 0) + k
+        every[kind] = every.get(kind, 0) + k
+    common = lambda kind, b: (after.get((kind, b), 0) + 0.5) / (every.get(kind, 0) + 32)
+    chance = lambda kind, a, b: (n.get((kind, a, b), 0) + 4 * common(kind, b)) / (before.get((kind, a), 0) + 4)
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(128) for b in range(128)]
 
 
