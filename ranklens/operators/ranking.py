@@ -79,12 +79,13 @@ def leaderboard(
     Output: ranking (RANK over listeners and plays), item, listeners and
     participation_percentage = item plays / plays of all identified items x
     100 (NULL when undefined).  The plays total is a one-row aggregate joined
-    by broadcast."""
+    by broadcast.  Plays are summed as decimals, which no number of valid
+    counts overflows."""
     item_out = item_out or item
     per_item = (
         facts.where(F.col(item).isNotNull())
         .groupBy(item)
-        .agg(F.countDistinct(user).alias("listeners"), F.sum(plays).alias("plays"))
+        .agg(F.countDistinct(user).alias("listeners"), F.sum(F.col(plays).cast("decimal(20,0)")).alias("plays"))
     )
     # The total reads listeners too, so both branches share one aggregate
     # subtree and its shuffle is computed once and reused.
@@ -95,7 +96,7 @@ def leaderboard(
         "ranking",
         F.col(item).alias(item_out),
         "listeners",
-        (F.try_divide(F.col("plays"), F.col("_total")) * 100).cast("double").alias("participation_percentage"),
+        (F.try_divide(F.col("plays").cast("double"), F.col("_total").cast("double")) * 100).cast("double").alias("participation_percentage"),
     )
 
 
@@ -108,7 +109,7 @@ def reciprocal_rank_leaders(
         facts.where(F.col(item).isNotNull())
         .groupBy(item)
         .agg(
-            F.sum(reciprocal_rank_units(rank)).alias("_score"),
+            F.sum(reciprocal_rank_units(rank).cast("decimal(20,0)")).alias("_score"),
             F.count_if(F.col(rank) == 1).alias("users"),
         )
     )

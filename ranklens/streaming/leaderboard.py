@@ -37,7 +37,7 @@ def leaderboard_from_state(plays: DataFrame, listeners: DataFrame, k: int = 20)
     top = ranked_top_k(per, measures + [F.asc("artist_id")], measures, k)
     return top.crossJoin(F.broadcast(total)).select(
         "ranking", "artist_id", "listeners",
-        (F.try_divide(F.col("plays"), F.col("_total")) * 100).cast("double").alias("participation_percentage"))
+        (F.try_divide(F.col("plays").cast("double"), F.col("_total").cast("double")) * 100).cast("double").alias("participation_percentage"))
 
 
 def stream_artist_leaderboard(spark: SparkSession, folder: str, root: str, k: int = 20,
@@ -53,7 +53,7 @@ def stream_artist_leaderboard(spark: SparkSession, folder: str, root: str, k: in
     listeners_table = VersionedTable(spark, f"{root}/listeners")
     board_table = VersionedTable(spark, f"{root}/leaderboard")
     rows = _artist_rows(export_stream(spark, folder, "top_artists"))
-    plays = rows.groupBy("artist_id").agg(F.sum("plays").alias("plays"))
+    plays = rows.groupBy("artist_id").agg(F.sum(F.col("plays").cast("decimal(20,0)")).alias("plays"))
     listeners = (rows.where(F.col("user_id").isNotNull()).dropDuplicates(["artist_id", "user_id"])
                  .groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners")))
 
