@@ -168,7 +168,8 @@ STAGES = ("warehouse", "popularity", "list", "position", "quality", "lookups", "
 def full_refresh(spark: SparkSession, raw: RawTables, root: str, batch_id: str = "refresh") -> DataFrame:
     """Raw exports to warehouse, results, serving tables and reports.
 
-    Each finished stage records its output rows under ``root/_stages``; a
+    Each finished stage records its output rows under
+    ``root/_stages/<batch_id>``; a
     restart with the same ``root`` and ``batch_id`` skips finished stages and
     repeats the rest, and batch-tagged appends keep serving rows single."""
     root = root.rstrip("/")
@@ -176,7 +177,7 @@ def full_refresh(spark: SparkSession, raw: RawTables, root: str, batch_id: str =
     results = TableStore(spark, f"{root}/results")
     report_store = TableStore(spark, f"{root}/reports")
     serving = ParquetServingStore(spark, f"{root}/serving")
-    log = TableStore(spark, f"{root}/_stages")
+    log = TableStore(spark, f"{root}/_stages/{batch_id}")
     schema = "stage STRING, output_name STRING, row_count BIGINT"
 
     def run(stage: str) -> DataFrame:
