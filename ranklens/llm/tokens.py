@@ -9,7 +9,7 @@ those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 from __future__ import annotations
 
 import re
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ PLAIN_WORD = r"^[!-~À-ÖØ-öø-ÿ]+$"
 #: The tokenizer file's own split pattern for lower-case words of such characters, and the end of a word.
 WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+|\n")
 #: Text that goes through one step at a time, in UTF-8 bytes.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 6 << 20
 #: Distinct words remembered between steps; the memory starts anew beyond.
 REMEMBERED = 600_000
 
@@ -105,10 +105,11 @@ class WordEncoder:
         words = coded.dictionary.to_pylist()
         if len(self.index) + len(words) > REMEMBERED:
             self._forget()
-        new = np.fromiter((w not in self.index for w in words), bool, len(words))
-        if new.any():
-            self._learn(coded.dictionary.filter(pa.array(new)))
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            self._learn(coded.dictionary.take(pa.array(new)))
+            at[new] = [self.index[words[i]] for i in new.tolist()]
         at = at[coded.indices.to_numpy()]
         per_word = self.lengths[at]
         ends = np.concatenate([[0], np.cumsum(per_word)])
