@@ -468,3 +468,27 @@ def artist_rank_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     from ranklens.plans.snapshots import artist_rank_shifts as _shifts
 
     return _shifts(RawTables.read(spark, source_dir))
+
+
+def list_completeness_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import exports
+
+    return exports.list_completeness_by_day(RawTables.read(spark, source_dir))
+
+
+def track_rank_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import exports
+
+    return exports.track_rank_shifts(RawTables.read(spark, source_dir))
+
+
+def country_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import audience
+
+    return audience.country_overlap(warehouse(spark, source_dir))
+
+
+def artist_alias_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import aliases
+
+    return aliases.artist_alias_map(warehouse(spark, source_dir))

@@ -32,6 +32,30 @@ def country_top_artists(w: Warehouse, k: int = 10) -> DataFrame:
         (F.col("listeners") / F.col("_users") * 100).cast("double").alias("share_pct"))
 
 
+def country_overlap(w: Warehouse) -> DataFrame:
+    """How much the sets of artists listened to in two countries overlap, for
+    every pair of countries with artists.
+
+    Artists heard in the same countries are counted together first, so the
+    pairs that are added up are as many as there are different sets of
+    countries, not artists. The result itself has a row for each pair."""
+    countries = w.dim_user.where("user_id is not null and country is not null").select("user_id", "country").distinct()
+    listened = w.fact_artists.where("user_id is not null and artist_id is not null").select("user_id", "artist_id").distinct()
+    heard = listened.join(countries, "user_id").select("artist_id", "country").distinct()
+    sets = heard.groupBy("artist_id").agg(F.sort_array(F.collect_set("country")).alias("_in")).groupBy("_in").agg(
+        F.count(F.lit(1)).alias("_n"))
+    sizes = sets.select(F.explode("_in").alias("country"), "_n").groupBy("country").agg(F.sum("_n").alias("artists"))
+    shared = (sets.select("_n", "_in", F.posexplode("_in").alias("_at", "country_1"))
+              .select("_n", "country_1", F.explode(F.slice("_in", F.col("_at") + 2, F.size("_in"))).alias("country_2"))
+              .groupBy("country_1", "country_2").agg(F.sum("_n").alias("shared_artists")))
+    first = sizes.select(F.col("country").alias("country_1"), F.col("artists").alias("_a"))
+    second = sizes.select(F.col("country").alias("country_2"), F.col("artists").alias("_b"))
+    pairs = first.join(second, F.col("country_1") < F.col("country_2")).join(shared, ["country_1", "country_2"], "left")
+    both = F.coalesce("shared_artists", F.lit(0))
+    return pairs.select("country_1", "country_2", both.alias("shared_artists"), (F.col("_a") + F.col("_b") - both).alias("all_artists")
+                        ).withColumn("jaccard", F.col("shared_artists") / F.col("all_artists"))
+
+
 COUNTRY_TOP_ARTISTS_SQL = WAREHOUSE_SQL + """,
 c AS (SELECT DISTINCT user_id, country FROM dim_user WHERE user_id IS NOT NULL AND country IS NOT NULL),
 l AS (SELECT DISTINCT user_id, artist_id FROM fact_artists WHERE user_id IS NOT NULL AND artist_id IS NOT NULL),
@@ -42,3 +66,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY listeners DESC,
 SELECT r.country, CAST(r.ranking AS INTEGER) AS ranking, r.artist_id, r.listeners,
        CAST(r.listeners AS DOUBLE) / cu.users * 100 AS share_pct
 FROM r JOIN cu ON r.country = cu.country WHERE r.n <= 10"""
+
+
+COUNTRY_OVERLAP_SQL = WAREHOUSE_SQL + """,
+h AS (SELECT DISTINCT u.country, f.artist_id FROM fact_artists f JOIN dim_user u ON f.user_id = u.user_id
+      WHERE u.country IS NOT NULL AND f.artist_id IS NOT NULL),
+n AS (SELECT country, count(*) AS artists FROM h GROUP BY 1),
+s AS (SELECT a.country AS c1, b.country AS c2, count(*) AS shared FROM h a JOIN h b
+      ON a.artist_id = b.artist_id AND a.country < b.country GROUP BY 1, 2)
+SELECT a.country AS country_1, b.country AS country_2, coalesce(s.shared, 0) AS shared_artists,
+       a.artists + b.artists - coalesce(s.shared, 0) AS all_artists,
+       coalesce(s.shared, 0) / (a.artists + b.artists - coalesce(s.shared, 0)) AS jaccard
+FROM n a JOIN n b ON a.country < b.country LEFT JOIN s ON s.c1 = a.country AND s.c2 = b.country"""

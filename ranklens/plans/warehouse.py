@@ -12,6 +12,7 @@ turns out small and splits when one key is hot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,8 @@ def artist_facts(top_artists: DataFrame) -> DataFrame:
     )
 
 
-def item_facts(items: DataFrame, dimension: DataFrame, title: str, kind: str) -> DataFrame:
-    """Every list row resolved to its item id and artist id.
+def item_facts(items: DataFrame, dimension: DataFrame, title: str, kind: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Every list row resolved to its item id and artist id, with the columns ``keep`` as they are.
 
     The item id is the row's key only when the dimension chose this row's
     artist for that key; a NULL artist or a losing '::' collision gives NULL."""
@@ -113,6 +114,7 @@ def item_facts(items: DataFrame, dimension: DataFrame, title: str, kind: str) ->
         artist_id("artist_name").alias("artist_id"),
         "rank",
         valid_playcount("playcount").alias(f"playcount_{kind}"),
+        *keep,
     )
     dim = dimension.select(F.col(f"{kind}_key").alias("_dkey"), F.col("artist_key").alias("_dartist"))
     # Keys are never NULL; the null-safe comparison only keeps the optimizer
@@ -125,6 +127,7 @@ def item_facts(items: DataFrame, dimension: DataFrame, title: str, kind: str) ->
         "artist_id",
         "rank",
         f"playcount_{kind}",
+        *keep,
     )
 
 

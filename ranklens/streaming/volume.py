@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklens.functions import utc_day
 from ranklens.sources.store import VersionedTable
 from ranklens.streaming.common import list_stream, replace_by_key, run
 
@@ -16,10 +17,7 @@ def export_volume_by_day(spark: SparkSession, folder: str, root: str, trigger: d
     lists (user, export time).  Late rows update their own day; nothing is
     dropped, so the de-duplication state keeps every (kind, day, user) and
     (kind, user, export time) seen."""
-    # The UTC calendar day, whatever the session's time zone: whole days
-    # since the epoch, from the instant's seconds.
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
-    rows = list_stream(spark, folder).where(F.col("fetched_at").isNotNull()).withColumn("day", utc_day)
+    rows = list_stream(spark, folder).where(F.col("fetched_at").isNotNull()).withColumn("day", utc_day("fetched_at"))
     with_user = rows.where(F.col("user_id").isNotNull())
     measures = {
         "rows": rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")),
