@@ -492,3 +492,9 @@ def artist_alias_map(spark: SparkSession, source_dir: str) -> DataFrame:
     from ranklens.plans import aliases
 
     return aliases.artist_alias_map(warehouse(spark, source_dir))
+
+
+def similar_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import similarity
+
+    return similarity.similar_artists(warehouse(spark, source_dir))

@@ -123,7 +123,7 @@ def test_recommendations_are_new_artists(spark):
     b = {u: "".join(rnd.sample("ABCDEFGHIJ", rnd.randint(2, 6))) for u in range(30)}
     ww = warehouse(spark, artists=baskets_as_artists(b))
     name = {r.artist_id: r.artist_name for r in ww.dim_artist.collect()}
-    recs = taste.artist_recommendations(ww, k=3, max_iter=5).collect()
+    recs = taste.artist_recommendations(ww, k=3).collect()
     per_user = Counter(r.user_id for r in recs)
     for r in recs:
         assert name[r.artist_id] not in b[r.user_id]
@@ -142,3 +142,33 @@ def test_communities_follow_the_graph(spark):
     assert got["A"][0] == got["B"][0] == got["C"][0] != got["X"][0]
     assert got["X"][0] == got["Y"][0] == got["Z"][0]
     assert got["Q"][1] == 1 and got["A"][1] == 3
+
+
+def test_a_very_popular_artist_does_not_join_communities(spark):
+    # Three groups of five artists; every list also holds the artist "0".
+    groups = ["ABCDE", "KLMNO", "VWXYZ"]
+    b = {u: "0" + "".join(c for i, c in enumerate(groups[u % 3]) if i != u // 3 % 5) for u in range(60)}
+    ww = warehouse(spark, artists=baskets_as_artists(b))
+    name = {r.artist_id: r.artist_name for r in ww.dim_artist.collect()}
+    got = {name[r.artist_id]: r.community for r in taste.artist_cooccurrence_communities(ww).collect()}
+    assert [len({got[a] for a in g}) for g in groups] == [1, 1, 1]
+    assert len({got[g[0]] for g in groups}) == 3
+
+
+def test_play_counts_decide_the_cluster(spark):
+    # Everybody lists the same four artists at the same rank; half play the first two, half the others.
+    lists = [(u, 1, a, "5000" if (a in "AB") == (u < 20) else "0") for u in range(40) for a in "ABCD"]
+    got = {r.user_id: r.cluster for r in taste.listener_taste_clusters(warehouse(spark, artists=lists), k=2, rank=4).collect()}
+    assert len({got[u] for u in range(20)}) == len({got[u] for u in range(20, 40)}) == 1
+    assert got[0] != got[39]
+
+
+def test_recommendations_follow_plays_and_positions(spark):
+    # Made-up lists: A goes with X, B with Y; user 1 plays A far more, user 2 ranks B first.
+    lists = [(u, r, a, "1") for u in range(10, 20) for r, a in enumerate("AX", 1)]
+    lists += [(u, r, a, "1") for u in range(20, 30) for r, a in enumerate("BY", 1)]
+    lists += [(1, 1, "A", "900"), (1, 1, "B", "1"), (2, 2, "A", "1"), (2, 1, "B", "1")]
+    ww = warehouse(spark, artists=lists)
+    name = {r.artist_id: r.artist_name for r in ww.dim_artist.collect()}
+    first = {r.user_id: name[r.artist_id] for r in taste.artist_recommendations(ww).collect() if r["rank"] == 1}
+    assert first[1] == "X" and first[2] == "Y"
