@@ -10,7 +10,7 @@ from ranklens.functions import artist_id, valid_playcount
 from ranklens.operators.ranking import ranked_top_k
 from ranklens.plans import popularity as _popularity
 from ranklens.sources.store import VersionedTable
-from ranklens.streaming.common import export_stream, replace_by_key, run
+from ranklens.streaming.common import LiveResult, export_stream, replace_by_key, run
 
 
 def _artist_rows(stream: DataFrame) -> DataFrame:
@@ -18,15 +18,18 @@ def _artist_rows(stream: DataFrame) -> DataFrame:
                          valid_playcount("playcount").alias("plays")).where(F.col("artist_id").isNotNull())
 
 
-def stream_artist_mentions(spark: SparkSession, folder: str, root: str, trigger: dict | None = None) -> DataFrame:
-    """Rows per artist over everything read from the stream so far."""
+def start_artist_mentions(spark: SparkSession, folder: str, root: str, trigger: dict | None = None) -> LiveResult:
+    """Keeps the rows per artist current; see ``run`` for ``trigger``."""
     table = VersionedTable(spark, f"{root}/mentions")
     counts = _artist_rows(export_stream(spark, folder, "top_artists")).groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("mentions"))
-    q = run(counts, replace_by_key(table, ["artist_id"]), f"{root}/_checkpoints/mentions", trigger)
-    if trigger is None:
-        q.awaitTermination()
-    return table.read()
+    query = run(counts, replace_by_key(table, ["artist_id"]), f"{root}/_checkpoints/mentions", trigger)
+    return LiveResult([query], table.read)
+
+
+def stream_artist_mentions(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Rows per artist over everything that has arrived so far."""
+    return start_artist_mentions(spark, folder, root).finish()
 
 
 def leaderboard_from_state(plays: DataFrame, listeners: DataFrame, k: int = 20) -> DataFrame:
@@ -40,43 +43,35 @@ def leaderboard_from_state(plays: DataFrame, listeners: DataFrame, k: int = 20)
         (F.try_divide(F.col("plays").cast("double"), F.col("_total").cast("double")) * 100).cast("double").alias("participation_percentage"))
 
 
-def stream_artist_leaderboard(spark: SparkSession, folder: str, root: str, k: int = 20,
-                              trigger: dict | None = None) -> DataFrame:
-    """The top-k artists by distinct listeners, then plays, kept current.
+def start_artist_leaderboard(spark: SparkSession, folder: str, root: str, k: int = 20,
+                             trigger: dict | None = None) -> LiveResult:
+    """Keeps the top-k artists by distinct listeners, then plays, current.
 
     Two stateful queries share the source: per-artist plays (a running sum,
     repeats included; one row per artist seen) and per-artist listeners (a
-    streaming de-duplication of (artist, user) followed by a count).  After
-    each listener batch the leaderboard snapshot is recomputed from both
-    tables and stored."""
+    streaming de-duplication of (artist, user) followed by a count). The
+    leaderboard is computed from both tables whenever it is read, so it never
+    lags behind either."""
     plays_table = VersionedTable(spark, f"{root}/plays")
     listeners_table = VersionedTable(spark, f"{root}/listeners")
-    board_table = VersionedTable(spark, f"{root}/leaderboard")
     rows = _artist_rows(export_stream(spark, folder, "top_artists"))
     plays = rows.groupBy("artist_id").agg(F.sum(F.col("plays").cast("decimal(20,0)")).alias("plays"))
     listeners = (rows.where(F.col("user_id").isNotNull()).dropDuplicates(["artist_id", "user_id"])
                  .groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners")))
+    queries = [run(plays, replace_by_key(plays_table, ["artist_id"]), f"{root}/_checkpoints/plays", trigger),
+               run(listeners, replace_by_key(listeners_table, ["artist_id"]), f"{root}/_checkpoints/listeners", trigger)]
+    return LiveResult(queries, lambda: _board(plays_table.read(), listeners_table.read(), k))
 
-    q1 = run(plays, replace_by_key(plays_table, ["artist_id"]), f"{root}/_checkpoints/plays", trigger)
-    if trigger is None:
-        q1.awaitTermination()
-    store_listeners = replace_by_key(listeners_table, ["artist_id"])
-
-    def listeners_sink(batch: DataFrame, batch_id: int) -> None:
-        store_listeners(batch, batch_id)
-        board_table.commit(_board(plays_table, listeners_table, k))
 
-    q2 = run(listeners, listeners_sink, f"{root}/_checkpoints/listeners", trigger)
-    if trigger is None:
-        q2.awaitTermination()
-        board_table.commit(_board(plays_table, listeners_table, k))
-    return board_table.read()
+def stream_artist_leaderboard(spark: SparkSession, folder: str, root: str, k: int = 20) -> DataFrame:
+    """The leaderboard over everything that has arrived so far."""
+    return start_artist_leaderboard(spark, folder, root, k).finish()
 
 
-def _board(plays_table: VersionedTable, listeners_table: VersionedTable, k: int) -> DataFrame:
+def _board(plays: DataFrame | None, listeners: DataFrame | None, k: int) -> DataFrame | None:
     """Artists seen in the plays table; those without a counted listener have 0."""
-    plays = plays_table.read()
-    listeners = listeners_table.read()
+    if plays is None:
+        return None
     if listeners is None:
         counted = plays.select("artist_id", F.lit(0).cast("bigint").alias("listeners"))
     else:

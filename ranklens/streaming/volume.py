@@ -7,40 +7,43 @@ from pyspark.sql import functions as F
 
 from ranklens.functions import utc_day
 from ranklens.sources.store import VersionedTable
-from ranklens.streaming.common import list_stream, replace_by_key, run
+from ranklens.streaming.common import LiveResult, list_stream, replace_by_key, run
 
 KEY = ["kind", "day"]
 
 
-def export_volume_by_day(spark: SparkSession, folder: str, root: str, trigger: dict | None = None) -> DataFrame:
-    """Per (kind, UTC day of fetched_at): rows, distinct users and distinct
-    lists (user, export time).  Late rows update their own day; nothing is
-    dropped, so the de-duplication state keeps every (kind, day, user) and
-    (kind, user, export time) seen."""
+def start_export_volume(spark: SparkSession, folder: str, root: str, trigger: dict | None = None) -> LiveResult:
+    """Keeps, per (kind, UTC day of fetched_at), the rows, distinct users and
+    distinct lists (user, export time) current.  Late rows update their own
+    day; nothing is dropped, so the de-duplication state keeps every (kind,
+    day, user) and (kind, user, export time) seen."""
     rows = list_stream(spark, folder).where(F.col("fetched_at").isNotNull()).withColumn("day", utc_day("fetched_at"))
     with_user = rows.where(F.col("user_id").isNotNull())
     measures = {
-        "rows": rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")),
-        "users": with_user.dropDuplicates(["kind", "day", "user_id"]).groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("users")),
-        "lists": with_user.dropDuplicates(["kind", "user_id", "fetched_at"]).groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("lists")),
+        "rows": rows,
+        "users": with_user.dropDuplicates(["kind", "day", "user_id"]),
+        "lists": with_user.dropDuplicates(["kind", "user_id", "fetched_at"]),
     }
-    tables = {}
-    for name, query in measures.items():
-        tables[name] = VersionedTable(spark, f"{root}/{name}")
-        q = run(query, replace_by_key(tables[name], KEY), f"{root}/_checkpoints/{name}", trigger)
-        if trigger is None:
-            q.awaitTermination()
-    out = tables["rows"].read()
-    for name in ("users", "lists"):
-        other = tables[name].read()
-        if other is None:
-            out = out.withColumn(name, F.lit(0).cast("bigint"))
-        else:
-            out = out.join(other, KEY, "left")
-    return out.select("kind", "day", "rows", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
-                      F.coalesce("lists", F.lit(0)).cast("bigint").alias("lists"))
+    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in measures}
+    queries = [run(counted.groupBy(*KEY).agg(F.count(F.lit(1)).alias(name)), replace_by_key(tables[name], KEY),
+                   f"{root}/_checkpoints/{name}", trigger) for name, counted in measures.items()]
+
+    def read() -> DataFrame | None:
+        out = tables["rows"].read()
+        if out is None:
+            return None
+        for name in ("users", "lists"):
+            other = tables[name].read()
+            out = out.withColumn(name, F.lit(0)) if other is None else out.join(other, KEY, "left")
+        count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+        return out.select("kind", "day", "rows", count("users"), count("lists"))
+
+    return LiveResult(queries, read)
+
+
+def export_volume_by_day(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The daily volume of everything that has arrived so far."""
+    return start_export_volume(spark, folder, root).finish()
 
 
 EXPORT_VOLUME_BY_DAY_SQL = """
