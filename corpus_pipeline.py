@@ -20,8 +20,8 @@ LEAST_TOXIC_SCORE = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below LEAST_TOXIC_SCORE; the lexicon comes from the labelled ones."""
-    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    lexicon = toxicity.learn_lexicon(toxicity.training_sample(docs, labels))
     return toxicity.below_score(docs, lexicon, LEAST_TOXIC_SCORE)
 
 

@@ -57,8 +57,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity score of every document, from labels outside the held-out quarter."""
     docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out), "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(labelled))
+    sample = toxicity.training_sample(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(sample))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

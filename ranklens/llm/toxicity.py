@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ranklens.llm.scratch import Scratch
+
 #: Look-alike letters and digits, and the letters that they stand for.
 FOLDED = str.maketrans({
     "а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i", "к": "k", "м": "m", "о": "o", "р": "p", "ѕ": "s", "т": "t",
@@ -78,20 +80,29 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     return total / math.log2(4 + len(folded) / 6) if total else 0.0
 
 
-def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                  max_texts: int = TRAINING_TEXTS) -> Lexicon:
-    """Learns entries, exception phrases and the scale of the score.
+def training_sample(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS, id_col: str = "doc_id",
+                    text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """``text, toxic``: the ``max_texts`` different labelled texts with the smallest hashes.
+
+    Rows are matched with their labels by id and hash alone; only the chosen
+    texts, whose ids fit every task, are read whole. Null texts and labels
+    other than 0 and 1 teach nothing."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    chosen = (texts.select("id", "key").join(known, "id").groupBy("key", "toxic").agg(F.min("id").alias("id"))
+              .orderBy("key", "toxic").limit(max_texts))
+    chosen = scratch.keep(chosen, "chosen")
+    return scratch.keep(texts.join(F.broadcast(chosen), ["id", "key"]).select("text", "toxic").distinct(), "sample")
+
+
+def learn_lexicon(sample: DataFrame) -> Lexicon:
+    """Learns entries, exception phrases and the scale of the score from ``text, toxic``; see ``training_sample``.
 
-    ``labelled`` has a text and a label of 0 or 1; null labels and null texts
-    teach nothing. The ``max_texts`` texts with the smallest hashes are used.
-    Without a toxic text the lexicon is empty and every score is low."""
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    rows = rows.where("text is not null and toxic in (0, 1)")
-    key = F.xxhash64("text")
-    bound = rows.select(key.alias("key")).orderBy("key").limit(max_texts).agg(F.max("key")).first()[0]
-    if bound is None:
+    Without texts the lexicon is empty and every score is low."""
+    if sample.isEmpty():
         return Lexicon({})
-    sample = rows.where(key <= bound).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts of either class that hold a word, and the number of texts under the empty word."""
