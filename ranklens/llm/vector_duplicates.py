@@ -1,21 +1,24 @@
 """Near-duplicate vectors by sorted projection passes.
 
 Each pass hashes a vector to the signs of 64 random projections and sorts all
-vectors by these bits, so that close vectors mostly stand side by side. Every
-vector is compared with the few before it; those whose sketches differ in few
-bits are checked by their true cosine and linked. Links of all passes together
-form components, inside which every vector's links are then counted exactly,
-block against block.
+vectors by these bits, so that close vectors mostly stand side by side. The
+number of passes grows with the table, so that a pair just at the threshold
+meets with the same chance at every size. Every vector is compared with all
+its neighbours in the order, also across the borders of partitions. Links of
+all passes together form components, inside which every vector's links are
+then counted exactly, block against block.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,13 @@ from ranklens.llm.scratch import Scratch
 from ranklens.llm.vectors import directions, stack, usable_vectors
 
 COSINE = 0.9
-PASSES, NEIGHBOURS, CLOSEST = 20, 32, 4
-#: Bits of the sketch, and how many may differ: at a cosine of 0.9, 18 do on average and 36 hardly ever.
-SKETCH_BITS, MOST_DIFFERENT = 128, 36
+#: Vectors before it in each order that a vector is compared with at least.
+NEIGHBOURS = 128
+#: Chance that a pair just at the threshold meets in some pass, if vectors are spread evenly; passes made in any case.
+RECALL, LEAST_PASSES = 0.99, 20
 BLOCK_VECTORS = 1024
+KEYED = "size int, pass int, key long, row long, scale double, error double, codes binary"
+FOUND = "a long, b long, sure boolean, part int, place long, row long, scale double, error double, codes binary"
 
 
 def _bits(signs: np.ndarray) -> np.ndarray:
@@ -35,36 +41,114 @@ def _bits(signs: np.ndarray) -> np.ndarray:
     return np.packbits(signs, axis=1).view(">u8").astype(np.uint64).view(np.int64).reshape(-1)
 
 
-def sorted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each vector and pass: its key in that pass and its sketch."""
+def passes_needed(vectors: int, cosine: float) -> int:
+    """Passes after which a pair at ``cosine`` has met with a chance of RECALL.
+
+    Two vectors are neighbours when they agree in so many leading bits that
+    only NEIGHBOURS of all vectors share them."""
+    agree = 1 - math.acos(cosine) / math.pi
+    meet = agree ** max(0.0, math.log2(max(vectors, 1) / NEIGHBOURS))
+    return LEAST_PASSES if meet == 1 else max(LEAST_PASSES, math.ceil(math.log(1 - RECALL) / math.log(1 - meet)))
+
+
+def sorted_keys(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
+    """A row for each vector and pass: its key in that pass, and its direction in steps of ``scale``.
+
+    ``error`` is the length of what rounding to steps has changed."""
     for batch in batches:
         frame = batch.to_pandas()
         for size, group in frame.groupby(frame["vector"].map(len)):
-            signs = stack(group["vector"]) @ directions(size, PASSES * 64 + SKETCH_BITS, 9) > 0
-            sketch = [_bits(signs[:, PASSES * 64 + k:PASSES * 64 + k + 64]) for k in (0, 64)]
-            for number in range(PASSES):
-                yield pa.RecordBatch.from_pandas(pd.DataFrame({
-                    "pass": np.int32(number), "key": _bits(signs[:, number * 64:number * 64 + 64]),
-                    "row": group["row"].to_numpy(), "low": sketch[0], "high": sketch[1]}), preserve_index=False)
-
+            vectors = stack(group["vector"])
+            vectors /= np.abs(vectors).max(axis=1)[:, None]
+            vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+            scale = np.abs(vectors).max(axis=1) / 127
+            steps = np.rint(vectors / scale[:, None]).astype(np.int8)
+            error = np.linalg.norm(vectors - steps * scale[:, None], axis=1)
+            codes = pa.array([x.tobytes() for x in steps], pa.binary())
+            same = [pa.array(group["row"].to_numpy()), pa.array(scale), pa.array(error), codes]
+            for number in range(passes):
+                key = _bits(vectors @ directions(size, 64, number) > 0)
+                place = [pa.array(np.full(len(key), x, np.int32)) for x in (size, number)]
+                yield pa.RecordBatch.from_arrays([*place, pa.array(key), *same], KEYED.replace(",", "").split()[::2])
+
+
+def _groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of the component of each of ``n`` nodes."""
+    root = np.arange(n)
+    while (root[a] != root[b]).any():
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _close_pairs(frame: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links among neighbouring rows of equally long vectors.
+
+    Rows that certainly link are joined to the first of their group. Pairs
+    that rounding leaves open follow with ``sure`` false, unless they are in
+    one group already."""
+    row, error = frame["row"].to_numpy(), frame["error"].to_numpy()
+    steps = np.frombuffer(b"".join(frame["codes"]), np.int8).reshape(len(frame), -1)
+    vectors = (steps * frame["scale"].to_numpy()[:, None]).astype(np.float32)
+    found = []
+    for at in range(0, len(frame), NEIGHBOURS):
+        first, end = max(0, at - NEIGHBOURS), at + NEIGHBOURS
+        near = vectors[first:end] @ vectors[at:end].T
+        a, b = np.nonzero(near >= least - 3 * error.max() - 1e-5)
+        near, a, b = near[a, b], a + first, b + at
+        off = error[a] + error[b] + error[a] * error[b] + 1e-5
+        keep = (a < b) & (near >= least - off)
+        found.append((a[keep], b[keep], (near >= least + off)[keep]))
+    a, b, sure = (np.concatenate(x) for x in zip(*found))
+    group = _groups(len(frame), a[sure], b[sure])
+    joined, open_ = np.flatnonzero(group != np.arange(len(frame))), group[a] != group[b]
+    return pd.DataFrame({"a": np.concatenate([row[group[joined]], row[a[open_]]]), "b": np.concatenate([row[joined], row[b[open_]]]),
+                         "sure": np.arange(len(joined) + open_.sum()) < len(joined)})
+
+
+def neighbour_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links (a, b, sure) between neighbours of a sorted partition, and the partition's first and last NEIGHBOURS rows."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("sure", pa.bool_()), ("part", pa.int32()), ("place", pa.int64()),
+                        ("row", pa.int64()), ("scale", pa.float64()), ("error", pa.float64()), ("codes", pa.binary())])
+    part, seen, tail = TaskContext.get().partitionId(), 0, None
+
+    def out(frame: pd.DataFrame) -> pa.RecordBatch:
+        columns = [pa.array(frame[f.name], f.type) if f.name in frame else pa.nulls(len(frame), f.type) for f in schema]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
 
-def neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) from rows in sorted order: each row with the closest of the NEIGHBOURS before it."""
-    names, tail = ["pass", "row", "low", "high"], None
     for batch in batches:
-        new = [batch.column(n).to_numpy() for n in names]
-        number, row, low, high = new if tail is None else [np.concatenate(x) for x in zip(tail, new)]
-        first = len(row) - batch.num_rows
-        tail = [x[-NEIGHBOURS:] for x in (number, row, low, high)]
-        apart = np.full((NEIGHBOURS, len(row)), 999)
-        for k in range(1, min(NEIGHBOURS, len(row) - 1) + 1):
-            bits = np.bitwise_count(low[k:] ^ low[:-k]).astype(int) + np.bitwise_count(high[k:] ^ high[:-k])
-            apart[k - 1, k:] = np.where(number[k:] == number[:-k], bits, 999)
-        near = np.argsort(apart, axis=0, kind="stable")[:CLOSEST]
-        linked = np.take_along_axis(apart, near, 0) <= MOST_DIFFERENT
-        linked[:, :first] = False
-        k, b = np.nonzero(linked)
-        yield pa.RecordBatch.from_arrays([pa.array(row[b - near[k, b] - 1]), pa.array(row[b])], ["a", "b"])
+        frame = batch.select(["row", "scale", "error", "codes"]).to_pandas().assign(part=part)
+        frame["place"] = np.arange(seen, seen + len(frame))
+        seen += len(frame)
+        yield out(frame[frame["place"] < NEIGHBOURS])
+        frame = frame if tail is None else pd.concat([tail, frame])
+        for _, rows in frame.groupby(frame["codes"].map(len)):
+            yield out(_close_pairs(rows, least))
+        tail = frame.tail(NEIGHBOURS)
+    if tail is not None:
+        yield out(tail[tail["place"] >= NEIGHBOURS])
+
+
+def links_in_order(ordered: DataFrame, scratch: Scratch, least: float) -> DataFrame:
+    """``a, b, sure`` for neighbours in the order of a range-partitioned, sorted table.
+
+    Rows near a border between partitions are numbered through and compared
+    once more, those of each border in a task of their own."""
+    search = lambda batches: neighbour_pairs(batches, least)
+    found = scratch.keep(ordered.mapInArrow(search, FOUND), "neighbours")
+    ends = found.where("place is not null")
+    sizes = sorted((r["part"], r["size"]) for r in ends.groupBy("part").agg((F.max("place") + 1).alias("size")).collect())
+    starts = np.cumsum([0, *(size for _, size in sizes)]).tolist()
+    numbered = ordered.sparkSession.createDataFrame([(p, s) for (p, _), s in zip(sizes, starts)], "part int, start long")
+    ends = ends.join(numbered, "part").withColumn("place", F.col("place") + F.col("start")).drop("start")
+    strip = lambda place: F.floor(place / NEIGHBOURS)
+    near = numbered.where("start > 0").select(
+        F.col("start").alias("border"), F.explode(F.sequence(strip(F.col("start") - NEIGHBOURS), strip(F.col("start") + NEIGHBOURS))).alias("strip"))
+    across = ends.withColumn("strip", strip(F.col("place"))).join(near, "strip").where(F.abs(F.col("place") - F.col("border")) <= NEIGHBOURS)
+    across = across.repartition("border").sortWithinPartitions("border", "place").mapInArrow(search, FOUND)
+    return found.union(across).where("a <> b").select("a", "b", "sure")
 
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -125,10 +209,11 @@ def vector_duplicates(table: DataFrame, cosine: float = COSINE, id_col: str = "v
     of_row = scratch.keep(usable.select("vec_id", "content").join(copies, "content").select("vec_id", "row", "copies", "content"), "copies")
     rows = usable.join(of_row.where("vec_id = row").select("vec_id", "row", "copies", "content").distinct(), ["vec_id", "content"])
     rows = scratch.keep(rows.select("row", "copies", "vector").dropDuplicates(["row"]), "rows")
-    keys = rows.select("row", "vector").mapInArrow(sorted_keys, "pass int, key long, row long, low long, high long")
-    ordered = keys.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key", "row")
-    pairs = ordered.mapInArrow(neighbour_pairs, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = scratch.keep(_verified(scratch.keep(pairs, "pairs"), rows, cosine), "links")
+    passes = passes_needed(rows.count(), cosine)
+    keys = rows.select("row", "vector").mapInArrow(lambda batches: sorted_keys(batches, passes), KEYED)
+    ordered = keys.repartitionByRange("size", "pass", "key").sortWithinPartitions("size", "pass", "key", "row")
+    pairs = scratch.keep(links_in_order(ordered, scratch, cosine).distinct(), "pairs")
+    links = pairs.where("sure").select("a", "b").union(_verified(pairs.where("not sure").select("a", "b"), rows, cosine))
     roots = connected_components(links, scratch)
     counts = _link_counts(rows, roots, cosine)
     linked = roots.join(counts, roots["node"] == counts["row"]).select("row", "root", "links")
