@@ -2,8 +2,8 @@
 
 Three patterns find assignments to password-like names, access keys and long
 hexadecimal strings. Two character Markov models then judge every other long
-string: one learned from random strings, one from ordinary words of the
-corpus. A string is reported when the first explains it far better.
+string: one learned from random strings, one from ordinary words and
+identifiers. A string is reported when the first explains it far better.
 Everything is built from DataFrame functions.
 """
 
@@ -22,8 +22,11 @@ PATTERNS = [
 ]
 #: Strings that the models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Labelled strings of each class that the models learn from at most.
-TRAINING_STRINGS = 20_000
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Different texts that the models learn from.
+TRAINING_TEXTS = 1250
+#: Ordinary strings of a text: runs of letters and runs of digits, with signs between them or alone.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{8})[+/_=-]*(?:(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+|(?![A-Za-z0-9])))*(?![A-Za-z0-9+/_=-])"
 #: A string is a secret if it is e^LEAST_LOG_RATIO times likelier as a random string.
 LEAST_LOG_RATIO = 12.0
 MARK = "<secret>"
@@ -50,14 +53,34 @@ def pattern_spans(text: Column, kind: str, pattern: str, group: int, least: int)
     return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["found"]).otherwise(F.array().cast(SPAN))
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text", size: int = TRAINING_STRINGS) -> DataFrame:
-    """``string, random``: salted digests of texts in four alphabets, and words of the same texts, ``size`` of each at most.
-
-    The sample are the texts with the smallest hashes; every word of 8 or more
-    characters without a digit counts as ordinary."""
-    texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    chosen = (texts.select(F.sha2("text", 256).alias("digest"), F.substring("text", 1, 400).alias("opening"))
-              .orderBy("digest").limit(size // 16))
+def _identifiers(text: Column, digest: Column) -> Column:
+    """File names, slugs, paths, constants, dates, numbers, rules and alphabets, made of words of the text."""
+    words = F.regexp_extract_all(text, F.lit("[A-Za-z]{3,}"), F.lit(0))
+    number = lambda salt: F.pmod(F.xxhash64(digest, F.lit(salt)), F.lit(10**18))
+    word = lambda salt: F.coalesce(F.get(words, F.pmod(number(salt), F.greatest(F.size(words), F.lit(1))).cast("int")), F.lit("file"))
+    one_of = lambda signs, salt: F.substring(F.lit(signs), (F.pmod(number(salt), F.lit(len(signs))) + 1).cast("int"), F.lit(1))
+    a, b, c = (F.lower(word(salt)) for salt in range(3))
+    day = F.date_add(F.lit("1980-01-01").cast("date"), F.pmod(number(3), F.lit(20_000)).cast("int"))
+    date, dashed, slashed = (F.date_format(day, form) for form in ("yyyyMMdd", "yyyy-MM-dd", "yyyy/MM/dd"))
+    digits, few = number(4).cast("string"), F.pmod(number(5), F.lit(1000)).cast("string")
+    return F.array(
+        F.concat_ws("_", a, b, date), F.concat_ws("-", a, b, c, few), F.concat_ws("-", dashed, a, b), F.concat_ws("/", F.lit(""), a, slashed, b),
+        F.concat_ws("_", F.upper(a), F.upper(b), few), F.concat(a, F.initcap(b), F.initcap(c), few), F.concat_ws("=", a, few), F.concat_ws("=", a, b), F.concat_ws("/", b, c, a),
+        F.concat(date, F.lit("_"), few, a), F.concat(digits, few), F.concat(date, F.lit("T"), F.substring(digits, 1, 6), F.lit("Z")),
+        *(F.repeat(F.lit(sign), 24) for sign in "=-_/+"), F.repeat(F.concat(one_of("=-_/+", 6), one_of("=-_/+", 7)), 12),
+        *(F.repeat(one_of(letters, 8), 24) for letters in (LETTERS, LETTERS.upper())), F.lit(LETTERS), F.lit(LETTERS.upper()))
+
+
+def labelled_strings(docs: DataFrame, text_col: str = "text", size: int = TRAINING_TEXTS) -> DataFrame:
+    """``string, random``: salted digests of texts in four alphabets, and ordinary strings of the same texts.
+
+    The sample are the ``size`` different texts with the smallest hashes, each
+    read as a whole. Ordinary are its words and identifiers of 8 or more
+    characters, and identifiers put together from its words, since few texts
+    hold every kind of them."""
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null").withColumn("digest", F.sha2("text", 256))
+    last = texts.select("digest").distinct().orderBy("digest").limit(size).agg(F.max("digest")).first()[0]
+    chosen = texts.where(F.col("digest") <= F.lit(last)).groupBy("digest").agg(F.any_value("text").alias("text"))
 
     def alphabets(salt: int) -> list[Column]:
         digest = F.sha2(F.concat(F.lit(f"{salt} "), F.col("digest")), 256)
@@ -66,9 +89,9 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", size: int = TRAINI
         return [digest, base64, letters, F.upper(letters)]
 
     random = F.array(*(x for salt in range(4) for x in alphabets(salt)))
-    words = F.regexp_extract_all("opening", F.lit(r"[A-Za-z_-]{8,}"), F.lit(0))
+    ordinary = F.concat(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)), _identifiers(F.col("text"), F.col("digest")))
     return (chosen.select(F.explode(random).alias("string"), F.lit(True).alias("random"))
-            .union(chosen.select(F.explode(words), F.lit(False)).limit(size)))
+            .union(chosen.select(F.explode(ordinary), F.lit(False))))
 
 
 def log_ratios(labelled: DataFrame) -> list[float]:
