@@ -26,9 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class; documents without an id stay."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each class; documents without an id stay.
+
+    Documents are told apart by id and text: two texts under one id are two
+    documents, and a repeated one stays once."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    named = keyed.where("doc_id is not null")
+    classes = near_duplicates.near_duplicate_classes(named, id_col="_row").select(F.col("doc_id").alias("_row"), "class_id").distinct()
+    first = (classes.join(named.select("_row", "doc_id").distinct(), "_row")
+             .groupBy("class_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")))
+    staying = first.select("first._row").union(keyed.where("doc_id is null").select("_row"))
+    return keyed.join(staying, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
