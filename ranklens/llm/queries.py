@@ -80,6 +80,7 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two different sampled segmentations of every document."""
+    """Two different sampled segmentations of every document, each with the digest of the text it decodes to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentations.sample_segmentations(_table(spark, source_dir, "documents"), model, 2)
+    samples = segmentations.sample_segmentations(_table(spark, source_dir, "documents"), model, 2)
+    return segmentations.decode_segmentations(samples, model).withColumn("text_sha256", F.sha2("text", 256)).drop("text")

@@ -22,6 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ranklens.llm.near_duplicates import mix
 from ranklens.llm.tokens import slices, spans
@@ -250,12 +251,12 @@ def _sampled(lattice: Lattice, doc_ids: pa.Array, texts: pa.Array, k: int) -> pa
 
 
 def decode_segmentations(samples: DataFrame, model: str) -> DataFrame:
-    """``doc_id, sample, text``: the text that each row of ids stands for."""
+    """All columns of ``samples``, and as ``text`` what each row's ``ids`` stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_file=model)
         for batch in batches:
-            texts = [processor.decode(ids.as_py()) for ids in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["doc_id", "sample", "text"])
+            texts = [processor.decode(ids.as_py()) for ids in batch.column("ids")]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return samples.select("doc_id", "sample", "ids").mapInArrow(run, "doc_id long, sample int, text string")
+    return samples.mapInArrow(run, StructType([*samples.schema, StructField("text", StringType())]))

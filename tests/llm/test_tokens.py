@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ranklens.llm import packing, segmentations, token_files, tokens
+from ranklens.llm import packing, queries, segmentations, token_files, tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ENCODER = tokens.WordEncoder(PATH)
@@ -87,6 +88,14 @@ def test_samples_are_distinct_and_decode(spark, odd_docs, tokenizer_dir):
         assert row["text"] == texts[row["doc_id"]]
 
 
+def test_sampled_documents_are_decoded(spark, odd_docs, tmp_path):
+    docs = odd_docs.where("doc_id <> 9")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    rows = queries.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert {(r["doc_id"], r["text_sha256"]) for r in rows} == {(i, hashlib.sha256(t.encode()).hexdigest()) for i, t in texts.items()}
+
+
 def test_sampling_follows_the_chances(tokenizer_dir):
     lattice = segmentations.Lattice(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), 0.3)
     n = 20000
