@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklens.llm import near_duplicates, neighbours, packing, pages, secrets, segmentations, token_files, toxicity, vector_duplicates
+from ranklens.llm import (
+    centroids,
+    importance,
+    line_quality,
+    near_duplicates,
+    neighbours,
+    packing,
+    pages,
+    secrets,
+    segmentations,
+    token_files,
+    toxicity,
+    vector_duplicates,
+)
 from ranklens.session import new_run_dir
 
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
@@ -84,3 +97,18 @@ def sampled_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     samples = segmentations.sample_segmentations(_table(spark, source_dir, "documents"), model, 2)
     return segmentations.decode_segmentations(samples, model).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+
+
+def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality figures of every document and whether it is kept."""
+    return line_quality.judge_documents(_table(spark, source_dir, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding among eight."""
+    return centroids.cluster_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def drawn_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark texts, and the scores of all."""
+    return importance.draw_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
