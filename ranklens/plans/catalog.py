@@ -92,6 +92,10 @@ class Results:
     def __call__(self, name: str) -> DataFrame:
         return self.get(name)
 
+    def use(self, name: str, rows: DataFrame) -> None:
+        """From now on ``name`` resolves to these rows, such as its stored copy."""
+        self._cache[name] = rows
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             if self.store_path and name in self.stored:
