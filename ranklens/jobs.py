@@ -273,24 +273,6 @@ def quality_results_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return _results_batch(spark, source_dir, "quality")
 
 
-def warehouse_inspection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the warehouse, then open the stored tables and show
-    their row counts, fact previews and top play totals."""
-    from ranklens.plans import inspection
-    from ranklens.plans.batches import build_warehouse
-
-    _, wh, _ = _stores(spark, "warehouse_inspection")
-    build_warehouse(spark, RawTables.read(spark, source_dir), wh)
-    stored = Warehouse.read(spark, wh.root)
-    counts = inspection.warehouse_row_counts(stored)
-    counts.show(truncate=False)
-    inspection.fact_preview(stored).show(30, truncate=False)
-    for view in (inspection.artists_by_total_plays, inspection.tracks_by_total_plays,
-                 inspection.albums_by_total_plays):
-        view(stored).show(truncate=False)
-    return counts
-
-
 def name_lookups_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     from ranklens.plans.batches import build_warehouse, publish_lookups
     from ranklens.sources.serving import ParquetServingStore
@@ -333,30 +315,14 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return _full_refresh(spark, RawTables.read(spark, source_dir), new_run_dir(spark, "full_refresh"))
 
 
-def result_schema_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the shared top-three artist lists in the old one-id layout, then
-    upgrade that table to the three-slot layout in a new location."""
-    from pyspark.sql import functions as F
-
-    from ranklens.plans.batches import upgrade_shared_prefix_results
-
-    _, _, res = _stores(spark, "result_schema_upgrade")
-    r = results(spark, source_dir)
-    old = r.get("shared_top3_artist_lists").select(
-        F.col("ranking_triple").alias("ranking"), F.col("artist_id_1").alias("artist_id"))
-    res.write(old, "top_10_duplicated_artists_one_id")
-    return upgrade_shared_prefix_results(spark, res, "top_10_duplicated_artists_one_id", "artist_id",
-                                         "top_10_duplicated_artists", r.get("artist_name_lookup"))
-
-
 def latest_lists_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every list export into a fresh current-lists table (each export
     merged twice, to show that a repeated merge changes nothing)."""
     from ranklens.plans.upserts import list_rows, merge_latest_lists, upsert
     from ranklens.session import new_run_dir
-    from ranklens.sources.store import VersionedTable
+    from ranklens.sources.states import KeyedTable
 
-    table = VersionedTable(spark, new_run_dir(spark, "latest_lists"))
+    table = KeyedTable(spark, new_run_dir(spark, "latest_lists"), "user_id")
     rows = list_rows(RawTables.read(spark, source_dir))
     upsert(table, rows, merge_latest_lists)
     return upsert(table, rows, merge_latest_lists)
@@ -366,9 +332,9 @@ def listener_profile_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every profile export into a fresh profile table (twice, as above)."""
     from ranklens.plans.upserts import merge_listener_profiles, upsert
     from ranklens.session import new_run_dir
-    from ranklens.sources.store import VersionedTable
+    from ranklens.sources.states import KeyedTable
 
-    table = VersionedTable(spark, new_run_dir(spark, "listener_profiles"))
+    table = KeyedTable(spark, new_run_dir(spark, "listener_profiles"), "user_id")
     rows = RawTables.read(spark, source_dir).listeners
     upsert(table, rows, merge_listener_profiles)
     return upsert(table, rows, merge_listener_profiles)
@@ -498,3 +464,31 @@ def similar_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     from ranklens.plans import similarity
 
     return similarity.similar_artists(warehouse(spark, source_dir))
+
+
+def continuous_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reads all exports of the folder as streams; see ``start_refresh`` for a refresh that goes on."""
+    from ranklens.session import new_run_dir
+    from ranklens.streaming.refresh import start_refresh
+
+    return start_refresh(spark, source_dir, new_run_dir(spark, "continuous_refresh")).finish()
+
+
+def clean_lists_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.clean_lists import build_clean_lists
+    from ranklens.session import new_run_dir
+    from ranklens.sources.store import TableStore
+
+    return build_clean_lists(RawTables.read(spark, source_dir), TableStore(spark, new_run_dir(spark, "clean_lists")))
+
+
+def weekly_artist_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import charts
+
+    return charts.weekly_artist_chart(RawTables.read(spark, source_dir))
+
+
+def recommendation_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import evaluation
+
+    return evaluation.recommendation_evaluation(warehouse(spark, source_dir))

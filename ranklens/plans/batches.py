@@ -169,9 +169,10 @@ def full_refresh(spark: SparkSession, raw: RawTables, root: str, batch_id: str =
     """Raw exports to warehouse, results, serving tables and reports.
 
     Each finished stage records its output rows under
-    ``root/_stages/<batch_id>``; a
-    restart with the same ``root`` and ``batch_id`` skips finished stages and
-    repeats the rest, and batch-tagged appends keep serving rows single."""
+    ``root/_stages/<batch_id>``; a restart with the same ``root`` and
+    ``batch_id`` skips finished stages and repeats the rest. Another
+    ``batch_id`` starts a new refresh, which replaces all outputs of the one
+    before, its serving rows included."""
     root = root.rstrip("/")
     warehouse = TableStore(spark, f"{root}/warehouse")
     results = TableStore(spark, f"{root}/results")
@@ -188,11 +189,11 @@ def full_refresh(spark: SparkSession, raw: RawTables, root: str, batch_id: str =
             return results_batch(spark, warehouse.root, results, stage).select(
                 F.lit("result").alias("stage"), F.col("result_name").alias("output_name"), "row_count")
         if stage == "lookups":
-            return publish_lookups(spark, warehouse.root, results, serving, batch_id).select(
+            return publish_lookups(spark, warehouse.root, results, serving, "refresh").select(
                 F.lit("serving").alias("stage"), F.col("table_name").alias("output_name"),
                 F.col("rows_written").alias("row_count"))
         if stage == "serving":
-            return publish_results(spark, warehouse.root, results, serving, batch_id).select(
+            return publish_results(spark, warehouse.root, results, serving, "refresh").select(
                 F.lit("serving").alias("stage"), F.col("table_name").alias("output_name"),
                 F.col("rows_written").alias("row_count"))
         return build_reports(spark, warehouse.root, results, report_store).select(
@@ -206,15 +207,3 @@ def full_refresh(spark: SparkSession, raw: RawTables, root: str, batch_id: str =
     for stage in STAGES[1:]:
         out = out.unionByName(log.read(stage))
     return out
-
-
-def upgrade_shared_prefix_results(spark: SparkSession, results_store: TableStore, old_name: str, item: str,
-                                  new_name: str, lookup: DataFrame) -> DataFrame:
-    """Upgrade an old one-id shared-prefix table to the three-slot layout,
-    written to a new location (the old one stays readable), then check the
-    new id columns against the name lookup."""
-    upgraded = publish.upgrade_prefix_layout(results_store.read(old_name), item)
-    results_store.write(upgraded, new_name)
-    checks = [publish.orphan_audit(results_store.read(new_name), f"{item}_{i}", lookup, new_name) for i in (1, 2, 3)]
-    results_store.write(publish.union_all(checks), f"{new_name}_reference_check")
-    return results_store.read(new_name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklens.operators.ranking import top_by_total
@@ -50,6 +50,17 @@ def albums_by_total_plays(w: Warehouse, k: int = 10) -> DataFrame:
     return top_by_total(w.fact_albums, "album_id", "playcount_album", k)
 
 
+def inspect_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """Shows a stored warehouse to a person: row counts, the first facts and the top play totals. Writes nothing.
+
+    Returns the row counts."""
+    stored = Warehouse.read(spark, path)
+    counts = warehouse_row_counts(stored)
+    for view in (counts, fact_preview(stored), artists_by_total_plays(stored), tracks_by_total_plays(stored), albums_by_total_plays(stored)):
+        view.show(30, truncate=False)
+    return counts
+
+
 WAREHOUSE_ROW_COUNTS_SQL = WAREHOUSE_SQL + """
 SELECT 'dim_artist' AS table_name, count(*) AS row_count FROM dim_artist
 UNION ALL SELECT 'dim_track', count(*) FROM dim_track

@@ -41,7 +41,7 @@ def top5_favourite_share(w: Warehouse, k: int = 5) -> DataFrame:
 
 def same_artist_top_two_tracks(w: Warehouse) -> DataFrame:
     """Per artist, users whose rank-1 and rank-2 tracks are both by it."""
-    return same_item_at_top_two(w.fact_tracks, "artist_id", equal=True)
+    return same_item_at_top_two(w.track_artists, "artist_id", equal=True)
 
 
 def top_two_artist_pairs(w: Warehouse) -> DataFrame:

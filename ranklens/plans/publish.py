@@ -1,5 +1,5 @@
-"""Name lookups, collected scalar tables, key audits, conforming results to
-serving schemas and upgrading results stored in an old layout."""
+"""Name lookups, collected scalar tables, key audits and conforming results to
+serving schemas."""
 
 from __future__ import annotations
 
@@ -107,26 +107,6 @@ def conform(df: DataFrame, table: ServingTable) -> DataFrame:
     return df.select(*[_fit(source, sql_type, table.name).alias(target) for target, source, sql_type in table.columns])
 
 
-def upgrade_prefix_layout(old: DataFrame, item: str) -> DataFrame:
-    """A shared-prefix result stored as (ranking, {item}) becomes the
-    three-slot layout: {item}_1 = the old id, slots 2 and 3 and total_users
-    NULL."""
-    return old.select(
-        F.col("ranking").cast("int").alias("ranking"),
-        F.col(item).cast("string").alias(f"{item}_1"),
-        F.lit(None).cast("string").alias(f"{item}_2"),
-        F.lit(None).cast("string").alias(f"{item}_3"),
-        F.lit(None).cast("int").alias("total_users"),
-    )
-
-
-def add_missing_total_users(old: DataFrame) -> DataFrame:
-    """Pair and trio results stored without total_users gain a NULL column."""
-    if "total_users" in old.columns:
-        return old
-    return old.withColumn("total_users", F.lit(None).cast("int"))
-
-
 ARTIST_NAME_LOOKUP_SQL = WAREHOUSE_SQL + """
 SELECT artist_id AS id, substring(artist_name, 1, 500) AS name FROM dim_artist WHERE artist_id IS NOT NULL"""
 SONG_NAME_LOOKUP_SQL = WAREHOUSE_SQL + "SELECT track_id AS id, substring(track_name, 1, 450) AS name FROM dim_track"

@@ -18,7 +18,7 @@ from ranklens.functions import valid_playcount
 def cross_list_popularity(w: Warehouse) -> DataFrame:
     """Each artist's rows in track lists and in artist lists, and the absolute
     difference."""
-    songs = frequency(w.fact_tracks, "artist_id", "song_frequency")
+    songs = frequency(w.track_artists, "artist_id", "song_frequency")
     artists = frequency(w.fact_artists, "artist_id", "artist_frequency")
     both = side_by_side(songs, artists, "artist_id")
     return both.withColumn("difference", F.abs(F.col("song_frequency") - F.col("artist_frequency"))).orderBy(

@@ -66,13 +66,13 @@ def shared_top3_track_lists(w: Warehouse, k: int = 10) -> DataFrame:
 
 def loyal_listeners(w: Warehouse, depth: int = 5) -> DataFrame:
     """Per artist, users whose top ``depth`` tracks are all by that artist."""
-    return uniform_prefix_users(w.fact_tracks, "artist_id", depth).orderBy(
+    return uniform_prefix_users(w.track_artists, "artist_id", depth).orderBy(
         F.desc("loyal_user_count"), F.asc("artist_id"))
 
 
 def loyal_listeners_total(w: Warehouse, depth: int = 5) -> DataFrame:
     """Total loyal users over all artists; 0 when there are none."""
-    return uniform_prefix_users(w.fact_tracks, "artist_id", depth).agg(
+    return uniform_prefix_users(w.track_artists, "artist_id", depth).agg(
         F.coalesce(F.sum("loyal_user_count"), F.lit(0)).cast("bigint").alias("value"))
 
 

@@ -142,6 +142,14 @@ class Warehouse:
     fact_artists: DataFrame
     fact_tracks: DataFrame
     fact_albums: DataFrame
+    #: The track lists without track ids, if they come cheaper than the facts.
+    listed_tracks: DataFrame | None = None
+
+    @property
+    def track_artists(self) -> DataFrame:
+        """user_id, artist_id, rank and playcount_track of every track row, for questions about artists alone."""
+        rows = self.fact_tracks if self.listed_tracks is None else self.listed_tracks
+        return rows.select("user_id", "artist_id", "rank", "playcount_track")
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Warehouse":
@@ -155,6 +163,7 @@ class Warehouse:
             fact_artists=artist_facts(raw.top_artists),
             fact_tracks=item_facts(raw.top_tracks, dim_track, "track_name", "track"),
             fact_albums=item_facts(raw.top_albums, dim_album, "album_name", "album"),
+            listed_tracks=artist_facts(raw.top_tracks).withColumnRenamed("playcount_artist", "playcount_track"),
         )
 
     @classmethod

@@ -44,13 +44,6 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# List kinds: (kind, raw table, title column or None for artists, warehouse fact, fact id column)
-LIST_KINDS = (
-    ("artist", "top_artists", None, "fact_artists", "artist_id"),
-    ("track", "top_tracks", "track_name", "fact_tracks", "track_id"),
-    ("album", "top_albums", "album_name", "fact_albums", "album_id"),
-)
-
 WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "dim_artist": schema("artist_id STRING, artist_name STRING, artist_key STRING"),
     "dim_track": schema("track_key STRING, track_name STRING, artist_key STRING, track_id STRING"),

@@ -2,17 +2,14 @@
 
 Every table is a directory of Parquet files.  Writes replace the directory,
 so a job stopped part-way is repeated from the start and leaves neither a
-partial nor a doubled table.  Versioned tables write each new version to its
-own directory and add a marker of its own after the write has finished, so
-readers see the old version until the new one is complete, and no stop leaves
-the table without a current version.
+partial nor a doubled table.  Tables that must stay readable while they change
+are kept by :mod:`ranklens.sources.states`.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class TableStore:
@@ -39,35 +36,3 @@ class TableStore:
             return True
         except AnalysisException:
             return False
-
-
-class VersionedTable:
-    """A table whose versions live in ``root/v=<n>``.
-
-    ``root/_committed/<n>`` marks version n as complete and is never changed
-    afterwards; the highest complete marker names the current version."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def current_version(self) -> int | None:
-        try:
-            markers = self.spark.read.schema("version INT").parquet(f"{self.root}/_committed/*")
-        except AnalysisException:
-            return None
-        return markers.agg(F.max("version")).first()[0]
-
-    def read(self) -> DataFrame | None:
-        version = self.current_version()
-        return None if version is None else self.spark.read.parquet(f"{self.root}/v={version}")
-
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version, then mark it as complete.
-
-        What a stopped commit left of the same version is written anew."""
-        version = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        marker = self.spark.range(1).selectExpr(f"{version} AS version")
-        marker.write.mode("overwrite").parquet(f"{self.root}/_committed/{version}")
-        return version

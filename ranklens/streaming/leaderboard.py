@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ranklens.functions import artist_id, valid_playcount
 from ranklens.operators.ranking import ranked_top_k
 from ranklens.plans import popularity as _popularity
-from ranklens.sources.store import VersionedTable
+from ranklens.sources.states import KeyedTable
 from ranklens.streaming.common import LiveResult, export_stream, replace_by_key, run
 
 
@@ -20,7 +20,7 @@ def _artist_rows(stream: DataFrame) -> DataFrame:
 
 def start_artist_mentions(spark: SparkSession, folder: str, root: str, trigger: dict | None = None) -> LiveResult:
     """Keeps the rows per artist current; see ``run`` for ``trigger``."""
-    table = VersionedTable(spark, f"{root}/mentions")
+    table = KeyedTable(spark, f"{root}/mentions", "artist_id")
     counts = _artist_rows(export_stream(spark, folder, "top_artists")).groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("mentions"))
     query = run(counts, replace_by_key(table, ["artist_id"]), f"{root}/_checkpoints/mentions", trigger)
@@ -52,8 +52,8 @@ def start_artist_leaderboard(spark: SparkSession, folder: str, root: str, k: int
     streaming de-duplication of (artist, user) followed by a count). The
     leaderboard is computed from both tables whenever it is read, so it never
     lags behind either."""
-    plays_table = VersionedTable(spark, f"{root}/plays")
-    listeners_table = VersionedTable(spark, f"{root}/listeners")
+    plays_table = KeyedTable(spark, f"{root}/plays", "artist_id")
+    listeners_table = KeyedTable(spark, f"{root}/listeners", "artist_id")
     rows = _artist_rows(export_stream(spark, folder, "top_artists"))
     plays = rows.groupBy("artist_id").agg(F.sum(F.col("plays").cast("decimal(20,0)")).alias("plays"))
     listeners = (rows.where(F.col("user_id").isNotNull()).dropDuplicates(["artist_id", "user_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklens.functions import utc_day
-from ranklens.sources.store import VersionedTable
+from ranklens.sources.states import KeyedTable
 from ranklens.streaming.common import LiveResult, list_stream, replace_by_key, run
 
 KEY = ["kind", "day"]
@@ -24,7 +24,7 @@ def start_export_volume(spark: SparkSession, folder: str, root: str, trigger: di
         "users": with_user.dropDuplicates(["kind", "day", "user_id"]),
         "lists": with_user.dropDuplicates(["kind", "user_id", "fetched_at"]),
     }
-    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in measures}
+    tables = {name: KeyedTable(spark, f"{root}/{name}", "day", buckets=4) for name in measures}
     queries = [run(counted.groupBy(*KEY).agg(F.count(F.lit(1)).alias(name)), replace_by_key(tables[name], KEY),
                    f"{root}/_checkpoints/{name}", trigger) for name, counted in measures.items()]
 

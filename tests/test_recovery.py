@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from ranklens.operators.ranking import leaderboard, reciprocal_rank_leaders
-from ranklens.sources.store import VersionedTable
+from ranklens.sources.states import KeyedTable
 from ranklens.streaming.leaderboard import stream_artist_mentions
 
 
-def test_a_stopped_commit_leaves_the_old_version(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
+def test_a_stopped_commit_leaves_the_old_state(spark, tmp_path):
+    table, add = KeyedTable(spark, str(tmp_path / "t"), "id", buckets=2), lambda old, new: new if old is None else old.union(new)
     assert table.read() is None
-    table.commit(spark.range(3))
-    # Stopped after the data of version 2, then while its marker was being written.
-    spark.range(9).write.parquet(f"{table.root}/v=2")
+    table.merge(spark.range(3), add)
+    # Stopped after the data was written, then while the next state was being written.
+    change = table.states.change()
+    change.put("rows", spark.range(9), [0, 1])
     assert table.read().count() == 3
-    (tmp_path / "t" / "_committed" / "2" / "_temporary").mkdir(parents=True)
+    (tmp_path / "t" / "_states" / "2" / "_temporary").mkdir(parents=True)
     assert table.read().count() == 3
-    assert table.commit(spark.range(5)) == 2
-    assert table.read().count() == 5
+    table.merge(spark.range(3, 5), add)
+    assert sorted(r[0] for r in table.read().collect()) == [0, 1, 2, 3, 4]
 
 
 def test_scores_and_plays_beyond_64_bits(spark):

@@ -9,7 +9,8 @@ from ranklens.plans.warehouse import Warehouse
 from ranklens.schemas import SERVING_TABLES
 from ranklens.sources.raw import RawTables, read_raw_csv
 from ranklens.sources.serving import ParquetServingStore
-from ranklens.sources.store import TableStore, VersionedTable
+from ranklens.sources.states import TableStates
+from ranklens.sources.store import TableStore
 
 
 def test_csv_reads_text_then_converts(spark, tmp_path):
@@ -45,13 +46,17 @@ def test_literal_rows_into_serving(spark, tmp_path):
     assert sorted(tuple(r) for r in store.read(table.name).collect()) == [(6, 12.5), (10, 3.0)]
 
 
-def test_versioned_table_keeps_old_version_until_commit(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    assert table.read() is None
-    table.commit(spark.createDataFrame([(1,)], "x INT"))
-    table.commit(spark.createDataFrame([(2,)], "x INT"))
-    assert [r.x for r in table.read().collect()] == [2]
-    assert table.current_version() == 2
+def test_tables_keep_their_old_state_until_commit(spark, tmp_path):
+    states = TableStates(spark, str(tmp_path / "t"))
+    assert states.read("t") is None
+    for x in (1, 2):
+        change = states.change()
+        change.replace("t", spark.createDataFrame([(x,)], "x INT"))
+        assert [r.x for r in change.read("t").collect()] == [x]
+        assert (states.read("t") is None) == (x == 1)
+        change.commit()
+        assert [r.x for r in states.read("t").collect()] == [x]
+    assert states.latest()["state"] == 2
     store = TableStore(spark, str(tmp_path / "s"))
     assert not store.exists("a")
     assert store.write(spark.createDataFrame([(1,), (2,)], "x INT"), "a") == 2

@@ -18,7 +18,8 @@ from ranklens.plans.warehouse import Warehouse
 from ranklens.schemas import LOOKUP_TABLES
 from ranklens.sources.raw import RawTables
 from ranklens.sources.serving import DuplicateKeyError, ParquetServingStore
-from ranklens.sources.store import TableStore, VersionedTable
+from ranklens.sources.states import KeyedTable
+from ranklens.sources.store import TableStore
 from ranklens.streaming.ingest import ingest_lists
 from ranklens.streaming.leaderboard import stream_artist_leaderboard, stream_artist_mentions
 from ranklens.streaming.volume import export_volume_by_day
@@ -127,7 +128,7 @@ def test_upserts_are_idempotent_and_keep_newest(spark, tmp_path):
         [(1, "CR", 5, new), (1, "MX", 9, new), (1, None, 50, new), (1, "AR", 1, old), (2, "SE", None, None),
          (3, None, 4, new), (None, "X", 1, new)],
         "user_id BIGINT, country STRING, total_scrobbles BIGINT, fetched_at TIMESTAMP")
-    table = VersionedTable(spark, str(tmp_path / "profiles"))
+    table = KeyedTable(spark, str(tmp_path / "profiles"), "user_id")
     upsert(table, listeners.where("fetched_at = '2026-03-01 12:00:00'"), merge_listener_profiles)
     upsert(table, listeners, merge_listener_profiles)
     got = upsert(table, listeners, merge_listener_profiles)
@@ -139,7 +140,7 @@ def test_upserts_are_idempotent_and_keep_newest(spark, tmp_path):
     empty_t = spark.createDataFrame([], "user_id BIGINT, rank INT, track_name STRING, artist_name STRING, playcount STRING, fetched_at TIMESTAMP")
     empty_a = spark.createDataFrame([], "user_id BIGINT, rank INT, album_name STRING, artist_name STRING, playcount STRING, fetched_at TIMESTAMP")
     raw = RawTables(listeners, arts, empty_t, empty_a)
-    lists = VersionedTable(spark, str(tmp_path / "lists"))
+    lists = KeyedTable(spark, str(tmp_path / "lists"), "user_id")
     upsert(lists, list_rows(raw).where("fetched_at = '2026-03-01 12:00:00'"), merge_latest_lists)
     got = upsert(lists, list_rows(raw), merge_latest_lists).collect()
     assert sorted((r.user_id, r.rank, r.item_name) for r in got) == [(1, 1, "A"), (1, 2, "B")]
