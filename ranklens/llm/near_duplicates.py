@@ -8,14 +8,19 @@ slots, which keeps the earliest. Two texts then agree in a slot with
 probability equal to their weighted Jaccard similarity.
 
 Texts with equal multisets form one row first. Rows that agree in a band of
-slots are compared with a few pivots of that band, never all with all, and
-only pairs whose multisets really overlap enough are linked.
+slots form a group. Its centre, the row whose signature is closest to what
+most rows have in each slot, is compared with the others, never all with all.
+Rows further from it can only resemble each other by runs that most of the
+group lacks, so they form inner groups by the slots in which they agree with
+each other but not with most, each with a centre of its own. Only pairs whose multisets really overlap enough
+are linked.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +37,12 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair of similarity 0.8 shares a band with probability 1 - (1 - 0.8^6)^20 = 0.998.
 BANDS, BAND_SLOTS = 20, 6
 SLOTS = BANDS * BAND_SLOTS
+#: Pairs that agree in fewer slots are not compared: at 0.8, fewer than 84 of 120 agree with a chance of 0.003.
+LEAST_AGREEMENT = 0.7
+#: Rows that agree with a centre in so many slots are left to it.
+NEAR_CENTRE = 0.9
+#: Larger groups are dealt out by chance; their parts' centres and further rows meet again in the next step.
+GROUP_ROWS = 5_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…·|"
 
 
@@ -115,7 +126,8 @@ def _points(least, text, run, weight, horizon) -> None:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, content, bands``: a 128-bit digest of the multiset of runs, null without words, and a hash for each band."""
+    """``doc_id, content, bands, signature``: a 128-bit digest of the multiset of runs, null without words, a hash for each
+    band, and 16 bits for each slot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +135,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 text, runs, weight = shingles(texts)
                 n = len(texts)
                 least = signatures(text, runs, weight, n)
-                bands = mix(least.view(np.uint64)).reshape(n * BANDS, BAND_SLOTS)
+                slots = mix(least.view(np.uint64))
+                marks = [row.tobytes() for row in slots.astype(np.uint16)]
+                bands = slots.reshape(n * BANDS, BAND_SLOTS)
                 keys = np.arange(n * BANDS, dtype=np.uint64) % np.uint64(BANDS)
                 for k in range(BAND_SLOTS):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, k])
@@ -134,11 +148,12 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 content = pa.array([None if none else row.tobytes() for none, row in zip(wordless, sums)], pa.binary())
                 offsets = pa.array(np.arange(0, n * BANDS + 1, BANDS), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, n), content, pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))],
-                    ["doc_id", "content", "bands"])
+                    [batch.column(0).slice(start, n), content, pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))),
+                     pa.array(marks, pa.binary())],
+                    ["doc_id", "content", "bands", "signature"])
 
     columns = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return columns.mapInArrow(run, "doc_id long, content binary, bands array<long>")
+    return columns.mapInArrow(run, "doc_id long, content binary, bands array<long>, signature binary")
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -155,6 +170,104 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
+def most_frequent(marks: np.ndarray) -> np.ndarray:
+    """The most frequent value of every column."""
+    ordered, place = np.sort(marks, axis=0), np.arange(len(marks))[:, None]
+    starts = np.where(np.vstack([np.ones((1, marks.shape[1]), bool), ordered[1:] != ordered[:-1]]), place, 0)
+    longest = (place - np.maximum.accumulate(starts, axis=0)).argmax(axis=0)
+    return ordered[longest, np.arange(marks.shape[1])]
+
+
+def centre_pairs(marks: np.ndarray, inner: bool) -> tuple[list[np.ndarray], int, np.ndarray, np.ndarray]:
+    """Pairs of rows of one group to compare, its centre, and where rows far from that differ from most: rows and slots.
+
+    The rows come in the order of their ids, so that every task picks the same
+    centre. An ``inner`` group, formed by such a difference, has no groups of
+    its own: a row is in one inner group for each slot at most, so the pairs
+    grow in proportion to the rows."""
+    pairs, seen, todo, whole = [], set(), [np.arange(len(marks))], None
+    while todo:
+        rows = todo.pop()
+        own = marks[rows]
+        usual = most_frequent(own)
+        centre = int((own == usual).sum(axis=1).argmax())
+        agreement = (own == own[centre]).mean(axis=1)
+        near = np.flatnonzero(agreement >= LEAST_AGREEMENT)
+        near = near[near != centre]
+        pairs.append(np.column_stack([np.full(len(near), rows[centre]), rows[near]]))
+        if whole is not None:
+            continue
+        far = np.flatnonzero(agreement < NEAR_CENTRE) if not inner else np.zeros(0, np.int64)
+        row, slot = np.nonzero(own[far] != usual)
+        row = rows[far[row]]
+        whole = int(rows[centre]), row, slot
+        key = slot.astype(np.int64) << 16 | marks[row, slot]
+        order = np.argsort(key, kind="stable")
+        stops = np.flatnonzero(np.append(key[order][1:] != key[order][:-1], True)) + 1 if len(order) else []
+        for start, stop in zip(np.append(0, stops[:-1]).astype(int) if len(order) else [], stops):
+            # A group is smaller than the one it comes from, as most rows there have another value.
+            if 1 < stop - start < len(rows) and (name := row[order[start:stop]].tobytes()) not in seen:
+                seen.add(name)
+                todo.append(row[order[start:stop]])
+    return pairs, *whole
+
+
+def _groups_compared(members: DataFrame) -> DataFrame:
+    """``a, b`` for pairs to compare, and ``a, band, inner`` for rows that meet again in the next step.
+
+    ``members`` has the columns band, part, parts, inner, row and signature."""
+
+    def compare(group: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        ids = group.column("row").to_numpy()
+        order = np.argsort(ids)
+        ids, marks = ids[order], np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)[order]
+        inner = group.column("inner")[0].as_py()
+        pairs, centre, row, slot = centre_pairs(marks, inner)
+        both = ids[np.concatenate(pairs)]
+        yield both.min(axis=1), both.max(axis=1), np.zeros(len(both), np.int64), np.zeros(len(both), bool)
+        if group.column("parts")[0].as_py() > 1:
+            band = np.uint64(group.column("band")[0].as_py() % 2**64)
+            keys = mix(mix(slot.astype(np.uint64) << np.uint64(16) | marks[row, slot]) ^ band)
+            again = np.append(keys, mix(np.array([band + np.uint64(1)]))).view(np.int64)
+            yield np.append(ids[row], ids[centre]), np.full(len(again), -1), again, np.append(np.ones(len(row), bool), inner)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            if rows is None or not len(rows):
+                continue
+            band, part = rows.column("band").to_numpy(), rows.column("part").to_numpy()
+            starts = np.append(0, np.flatnonzero((band[1:] != band[:-1]) | (part[1:] != part[:-1])) + 1)
+            # The last group may go on in the next batch.
+            stops = np.append(starts[1:], len(rows))[: len(starts) - (batch is not None)]
+            held = rows.slice(starts[-1]) if batch is not None else None
+            found = [x for start, stop in zip(starts, stops) if stop - start > 1 for x in compare(rows.slice(start, stop - start))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "band", "inner"])
+
+    placed = members.repartition("band", "part").sortWithinPartitions("band", "part")
+    return placed.mapInArrow(run, "a long, b long, band long, inner boolean")
+
+
+def candidate_pairs(members: DataFrame, signatures: DataFrame, scratch: Scratch, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Distinct pairs ``a, b`` of rows to compare, from their groups (``row, band``) and ``row, signature``."""
+    found, members = None, members.withColumn("inner", F.lit(False))
+    while True:
+        sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.min("row").alias("a"), F.max("row").alias("b")).where("n > 1")
+        sizes = scratch.keep(sizes, "groups")
+        pairs = sizes.where("n = 2").select("a", "b")
+        larger = sizes.where("n > 2").select("band", F.ceil(F.col("n") / group_rows).cast("int").alias("parts"))
+        grouped = (members.join(larger, "band").join(signatures, "row")
+                   .withColumn("part", F.pmod(F.xxhash64("row", "band"), F.col("parts")).cast("int")))
+        compared = scratch.keep(_groups_compared(grouped.select("band", "part", "parts", "inner", "row", "signature")), "compared")
+        pairs = pairs.union(compared.where("b >= 0").select("a", "b"))
+        found = pairs if found is None else found.union(pairs)
+        members = compared.where("b < 0").select(F.col("a").alias("row"), "band", "inner").distinct()
+        if members.isEmpty():
+            return found.distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) whose texts are at least that similar."""
 
@@ -177,45 +290,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     Documents linked by a chain of pairs of at least that similarity form a
     class, named by its smallest id; that document is kept. Documents without
     words (null, empty, only punctuation) are classes of their own. Rows
-    without an id are left out; rows that repeat an id each get a row here."""
+    without an id are left out; rows that repeat an id each get a row here, but
+    count as one document."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     prints = scratch.keep(fingerprints(docs), "fingerprints")
     worded = prints.where("content is not null")
-    rows = worded.groupBy("content").agg(F.min("doc_id").alias("row"))
-    distinct = scratch.keep(worded.join(rows, "content").select("doc_id", "row", F.when(F.col("doc_id") == F.col("row"), F.col("bands")).alias("bands")), "rows")
-    banded = distinct.where("bands is not null").select("row", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = scratch.keep(banded.join(shared, "band"), "members")
-    texts = scratch.keep(docs.join(members.select(F.col("row").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    roots, slots = None, 1
-    while True:
-        # The class of a row so far; rows without links are their own.
-        now = members.withColumn("root", F.col("row"))
-        if roots is not None:
-            now = members.join(roots, members["row"] == roots["node"], "left").select(
-                "band", "row", F.coalesce("root", "row").alias("root"))
-        now = scratch.keep(now, "members")
-        # Pivots: the first member in each of some slots. Bands whose members are all of one class need no more.
-        slot = F.pmod(F.xxhash64("row", F.lit(slots)), F.lit(slots))
-        firsts = now.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("row", "root")).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
-        live = firsts.groupBy("band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("band")
-        pivots = scratch.keep(firsts.join(live, "band").select("band", "pivot.row", "pivot.root"), "pivots")
-        if pivots.isEmpty():
-            break
-        met = pivots.select("band", F.col("row").alias("pivot"), F.col("root").alias("pivot_root"))
-        pairs = now.join(met, "band").where("root <> pivot_root").select(
-            F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b")).distinct()
-        links = scratch.keep(_verified(scratch.keep(pairs, "pairs"), texts, similarity), "links")
-        if not links.isEmpty():
-            old = links.limit(0) if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-            roots = connected_components(links.union(old), scratch)
-        # A pivot has met every other member of its band and needs no further comparison there.
-        members = (now.join(pivots.select("band").distinct(), "band", "left_semi").select("band", "row")
-                   .join(pivots.select("band", "row"), ["band", "row"], "left_anti"))
-        slots *= 8
-    classes = distinct.select("doc_id", "row")
-    if roots is not None:
-        classes = classes.join(roots, F.col("row") == F.col("node"), "left").select("doc_id", F.coalesce("root", "row").alias("row"))
+    # Stored first, so that the join can deal out a text with very many copies.
+    firsts = scratch.keep(worded.groupBy("content").agg(F.min("doc_id").alias("row")), "contents")
+    distinct = scratch.keep(worded.select("doc_id", "content").join(firsts, "content").select("doc_id", "row"), "rows")
+    one_each = worded.join(firsts.select(F.col("row").alias("doc_id"), "content"), ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"])
+    banded = one_each.select(F.col("doc_id").alias("row"), F.explode("bands").alias("band")).distinct()
+    signatures = one_each.select(F.col("doc_id").alias("row"), "signature")
+    pairs = scratch.keep(candidate_pairs(banded, signatures, scratch), "pairs")
+    compared = pairs.select("a").union(pairs.select("b")).distinct()
+    texts = scratch.keep(docs.join(compared.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi"), "texts")
+    links = scratch.keep(_verified(pairs, texts, similarity), "links")
+    roots = connected_components(links, scratch)
+    classes = distinct.join(roots, F.col("row") == F.col("node"), "left").select("doc_id", F.coalesce("root", "row").alias("row"))
     alone = prints.where("content is null").select("doc_id", F.col("doc_id").alias("row"))
     return classes.union(alone).select("doc_id", F.col("row").alias("class_id"), (F.col("doc_id") == F.col("row")).alias("kept"))

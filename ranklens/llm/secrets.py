@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranklens.llm.columns import free_name
+
 #: Kind, pattern, capture group whose length counts, least length.
 PATTERNS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -128,27 +130,27 @@ def log_ratio(string: Column, ratios: list[float]) -> Column:
     return F.aggregate(codes, start, step)["sum"]
 
 
-def with_spans(docs: DataFrame, ratios: list[float], text_col: str = "text") -> DataFrame:
-    """Adds the column ``_spans``: every secret as (kind, start, end), ordered by start.
+def with_spans(docs: DataFrame, ratios: list[float], text_col: str = "text", to: str = "spans") -> DataFrame:
+    """Adds the column ``to``: every secret as (kind, start, end), ordered by start.
 
     Pattern matches keep their kinds; strings found by the models alone have
     the kind ``random`` and overlap no pattern match. Null texts have no spans."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    base = F.concat(*(pattern_spans(text, *p) for p in PATTERNS))
+    base, found = F.concat(*(pattern_spans(text, *p) for p in PATTERNS)), free_name(docs, "_base")
     likely = pattern_spans(text, "random", CANDIDATE, 0, 20)
     string = lambda s: F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))
-    new = F.filter(likely, lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    new = F.filter(likely, lambda s: ~F.exists(found, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
                    & (log_ratio(string(s), ratios) >= LEAST_LOG_RATIO))
     order = {kind: i for i, kind in enumerate([*(p[0] for p in PATTERNS), "random"])}
     rank = lambda s: F.element_at(F.create_map(*(F.lit(x) for pair in order.items() for x in pair)), s["kind"])
-    keyed = F.transform(F.concat("_base", new), lambda s: F.struct(s["start"].alias("a"), rank(s).alias("b"), s.alias("span")))
-    return docs.withColumn("_base", base).withColumn("_spans", F.transform(F.array_sort(keyed), lambda k: k["span"])).drop("_base")
+    keyed = F.transform(F.concat(found, new), lambda s: F.struct(s["start"].alias("a"), rank(s).alias("b"), s.alias("span")))
+    return docs.withColumn(found, base).withColumn(to, F.transform(F.array_sort(keyed), lambda k: k["span"])).drop(found)
 
 
 def secret_spans(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, spans`` for every row; see ``with_spans``. Other columns are left out."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return with_spans(texts, ratios).select("doc_id", F.col("_spans").alias("spans"))
+    return with_spans(texts, ratios).select("doc_id", "spans")
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -173,9 +175,10 @@ def without_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text"
     """All rows and columns, with secrets blotted out and the length column, if there is one, counted anew.
 
     Rows without secrets stay as they are; null texts stay null."""
-    found = with_spans(docs, ratios, text_col)
-    clean = found.withColumn(text_col, redacted(F.col(text_col), F.col("_spans")))
+    spans = free_name(docs, "_spans")
+    found = with_spans(docs, ratios, text_col, spans)
+    clean = found.withColumn(text_col, redacted(F.col(text_col), F.col(spans)))
     if length_col in docs.columns:
-        length = F.when(F.size("_spans") == 0, F.col(length_col)).otherwise(F.length(text_col))
+        length = F.when(F.size(spans) == 0, F.col(length_col)).otherwise(F.length(text_col))
         clean = clean.withColumn(length_col, length.cast(docs.schema[length_col].dataType))
     return clean.select(docs.columns)

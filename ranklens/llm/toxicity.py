@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ranklens.llm.columns import free_name
 from ranklens.sources.scratch import Scratch
 
 #: Look-alike letters and digits, and the letters that they stand for.
@@ -201,5 +202,5 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", te
 
 def below_score(docs: DataFrame, lexicon: Lexicon, least: float, text_col: str = "text") -> DataFrame:
     """The rows that score less than ``least``, with all their columns."""
-    scored = _densities(docs, lexicon, text_col, "_density")
-    return scored.where(_score(lexicon, "_density") < least).drop("_density")
+    density = free_name(docs, "_density")
+    return _densities(docs, lexicon, text_col, density).where(_score(lexicon, density) < least).drop(density)
