@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklens.llm import near_duplicates, packing, queries, secrets, toxicity
+from ranklens.llm.columns import free_name
 from ranklens.session import new_run_dir
 
 LEAST_TOXIC_SCORE = 0.3
@@ -30,13 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents are told apart by id and text: two texts under one id are two
     documents, and a repeated one stays once."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    row = free_name(docs, "_row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     named = keyed.where("doc_id is not null")
-    classes = near_duplicates.near_duplicate_classes(named, id_col="_row").select(F.col("doc_id").alias("_row"), "class_id").distinct()
-    first = (classes.join(named.select("_row", "doc_id").distinct(), "_row")
-             .groupBy("class_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")))
-    staying = first.select("first._row").union(keyed.where("doc_id is null").select("_row"))
-    return keyed.join(staying, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    classes = near_duplicates.near_duplicate_classes(named, id_col=row).select(F.col("doc_id").alias(row), "class_id").distinct()
+    first = (classes.join(named.select(row, "doc_id").distinct(), row)
+             .groupBy("class_id").agg(F.min(F.struct("doc_id", row)).alias("first")))
+    staying = first.select(f"first.{row}").union(keyed.where("doc_id is null").select(row))
+    return keyed.join(staying, row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
