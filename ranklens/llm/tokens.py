@@ -50,7 +50,8 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Control strings of the tokenizer file have ids of their own wherever they stand in a text.
+        self.control = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.accented = str.maketrans({c: to_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
         self._forget()
@@ -58,7 +59,7 @@ class WordEncoder:
 
     def _same_split(self) -> bool:
         """Whether the file's own rules agree with WORD_PARTS on a probe text."""
-        probe = "It's THEY'LL x1y22 a,b!? Ünï ßÿ (c) ''s 'da-d'd <|endoftext|> ~_~ É'M"
+        probe = "It's THEY'LL x1y22 a,b!? Ünï ßÿ (c) ''s 'da-d'd <|odd|> ~_~ É'M"
         try:
             ids = [i for word in self._plain_ids(probe.split(" ")) for i in word]
         except Exception:  # a model that doesn't take single words of mapped bytes
@@ -88,6 +89,8 @@ class WordEncoder:
     def _learn(self, words: pa.Array) -> None:
         """Remembers the ids of distinct words."""
         plain = pc.match_substring_regex(words, PLAIN_WORD) if self.splits_like_this else pa.array(np.zeros(len(words), bool))
+        if self.control:
+            plain = pc.and_not(plain, pc.match_substring_regex(words, self.control))
         easy, hard = words.filter(plain).to_pylist(), words.filter(pc.invert(plain)).to_pylist()
         ids = self._plain_ids(easy) + [e.ids for e in self.tokenizer.encode_batch_fast(hard, add_special_tokens=False)]
         at = len(self.starts)

@@ -35,9 +35,18 @@ def test_rank_coding_round_trip(ranks):
     assert token_files.unpack_ranks(control, data, len(ranks)).tolist() == ranks
 
 
+def test_control_strings_in_texts_have_their_own_ids():
+    """Made-up texts that hold the tokenizer file's control strings."""
+    texts = ["hello <|endoftext|> world", "a<|endoftext|>b\n<|startoftext|>", "<|endoftext|><|endoftext|> É<|endoftext|>é"]
+    plain = Tokenizer.from_file(PATH)
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    ids, lengths = ENCODER.encode(pa.array(texts))
+    assert len(expected[0]) == 3 and ENCODER.splits_like_this
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def _expected(docs):
     plain = Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
     return {r["doc_id"]: [*plain.encode(r["text"] or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
 
 
