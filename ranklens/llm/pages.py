@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 #: Pages that the model learns from at most, and passes over them.
 TRAINING_PAGES, EPOCHS = 240, 14
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 96, 32, 24
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?][^>]*>", re.S)
+#: Comments, tags and declarations. A quote counts only as the start of an attribute's value.
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)>?|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is no text of the page.
 HIDDEN_ELEMENTS = {"script", "style", "template", "noscript", "svg", "iframe", "textarea", "select", "object"}
+#: Those that run to the end of the page if they are never closed; of the others, only the tag itself is left out.
+RAW_ELEMENTS = {"script", "style", "noscript", "iframe", "textarea"}
 #: Elements that stand inside a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -85,7 +88,7 @@ def page_blocks(page: str) -> list[Block]:
         if name in HIDDEN_ELEMENTS:
             if not mark[1] and not mark[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                at = end.end() if end else len(page) if name in RAW_ELEMENTS else at
             continue
         if name not in INLINE:
             close()
