@@ -31,7 +31,8 @@ from ranklens.llm.tokens import slices, spans
 WORD = re.compile("▁*[^▁]+|▁+")
 #: Prefixes less likely than exp(-FAINT) can't hold one of the next samples but with a chance below 1e-20.
 FAINT = 60.0
-REMEMBERED_STATES = 2_000_000
+#: States kept for later texts; a worker then needs some 350 MB. Words that were forgotten are built again.
+REMEMBERED_STATES = 300_000
 #: Multiplier of the hashes that pieces are looked up by.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
