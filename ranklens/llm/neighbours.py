@@ -4,7 +4,7 @@ One more component makes all vectors equally long, so that the largest inner
 product is the smallest distance. Normal random directions then map vectors
 to a few dimensions, in which squared distances follow the true ones times a
 chi-square variable. Each block of vectors has a kd-tree over its projections.
-A query takes up leaves by projected distance and checks their vectors
+A query takes up vectors by growing projected distance and checks them
 exactly, until a neighbour closer than the k-th found would, with the chosen
 confidence, already have been seen.
 """
@@ -12,6 +12,7 @@ confidence, already have been seen.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from ranklens.llm.vectors import directions, stack, usable_vectors
 
 #: Projected dimensions (an even number), and the chance of having seen a closer neighbour when the search stops.
-DIMENSIONS, CONFIDENCE = 8, 0.97
-BLOCK_VECTORS, BLOCK_QUERIES, LEAF_VECTORS = 16384, 1024, 128
+DIMENSIONS, CONFIDENCE = 32, 0.95
+#: Vectors of one index, queries that one task puts to it, vectors of a leaf, and vectors checked between two tests.
+BLOCK_VECTORS, TASK_QUERIES, LEAF_VECTORS, CHECKED_AT_ONCE = 16384, 16384, 128, 1024
 
 
 def chi_square(x: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -45,61 +47,105 @@ def leaves(points: np.ndarray) -> list[np.ndarray]:
     return done
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, longest: float) -> pd.DataFrame:
-    """Up to k neighbours of each query among the vectors of one block."""
-    size = vectors.shape[1]
-    axes = directions(size + 1, DIMENSIONS, 6)
-    rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
-    points, at = np.column_stack([vectors, rest]) @ axes, queries @ axes[:size]
-    tree = leaves(points)
-    order = np.concatenate(tree)
-    stops = np.cumsum([len(t) for t in tree])
-    low, high = (np.stack([f(points[t], axis=0) for t in tree]) for f in (np.min, np.max))
-    sorted_vectors, sorted_ids, found = vectors[order], ids[order], []
-    for q in range(len(queries)):
-        gap = np.maximum(np.maximum(low - at[q], at[q] - high), 0)
-        reach = (gap**2).sum(1)
-        by_reach = np.argsort(reach, kind="stable")
-        scores, rows, seen, step = np.zeros(0), np.zeros(0, int), 0, max(4, len(tree) // 8)
-        while seen < len(tree):
-            take = np.sort(by_reach[seen:seen + step])
-            new = np.concatenate([np.arange(stops[t] - len(tree[t]), stops[t]) for t in take])
-            new = new[sorted_ids[new] != query_ids[q]]
-            scores, rows = np.append(scores, sorted_vectors[new] @ queries[q]), np.append(rows, new)
-            seen += step
-            if len(rows) > k:
-                best = np.lexsort((sorted_ids[rows], -scores))[:k]
-                scores, rows = scores[best], rows[best]
-            if len(rows) == k and seen < len(tree):
-                distance = longest**2 + queries[q] @ queries[q] - 2 * scores.min()
-                if chi_square(reach[by_reach[seen]] / max(distance, 1e-300)) >= CONFIDENCE:
+class BlockIndex:
+    """The vectors of one block, none longer than ``longest``, and the kd-tree over their projections."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
+        self.ids, self.vectors, self.longest = ids, vectors, longest
+        self.axes = directions(vectors.shape[1] + 1, DIMENSIONS, 6)
+        rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
+        self.points = np.column_stack([vectors, rest]) @ self.axes
+        self.leaves = leaves(self.points)
+        self.low, self.high = (np.stack([f(self.points[rows], axis=0) for rows in self.leaves]) for f in (np.min, np.max))
+
+    def by_projected_distance(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """Rows by growing squared distance from the projected query, each step with the least distance of all later ones."""
+        at = query @ self.axes[:-1]
+        reach = (np.maximum(np.maximum(self.low - at, at - self.high), 0) ** 2).sum(1)
+        order, step = np.argsort(reach, kind="stable"), max(4, len(reach) // 8)
+        rows, away = np.zeros(0, int), np.zeros(0)
+        for first in range(0, len(order), step):
+            opened = np.concatenate([self.leaves[leaf] for leaf in order[first:first + step]])
+            rows, away = np.append(rows, opened), np.append(away, ((self.points[opened] - at) ** 2).sum(1))
+            border = reach[order[first + step]] if first + step < len(order) else np.inf
+            nearest = np.argsort(away, kind="stable")
+            rows, away = rows[nearest], away[nearest]
+            ready = int(np.searchsorted(away, border, "right"))
+            for start in range(0, ready, CHECKED_AT_ONCE):
+                stop = min(start + CHECKED_AT_ONCE, ready)
+                yield rows[start:stop], away[stop] if stop < ready else border
+            rows, away = rows[ready:], away[ready:]
+
+    def nearest(self, query_id: int, query: np.ndarray, k: int) -> pd.DataFrame:
+        """Up to k neighbours of a query. The first row's ``n_compared`` is the number of vectors checked.
+
+        Products are added up component by component, so that equal vectors
+        have equal scores; a faster product only sorts out those far behind."""
+        scores, rows, compared = np.zeros(0), np.zeros(0, int), 0
+        slack = 1e-14 * len(query) * self.longest * np.linalg.norm(query)
+        for new, next_distance in self.by_projected_distance(query):
+            compared += len(new)
+            new = new[self.ids[new] != query_id]
+            products = self.vectors[new] @ query
+            least = scores.min() if len(scores) == k else -np.inf
+            if len(new) > k:
+                least = max(least, np.partition(products, -k)[-k])
+            new = new[products >= least - slack]
+            scores = np.append(scores, np.cumsum(self.vectors[new] * query, axis=1)[:, -1])
+            rows = np.append(rows, new)
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            scores, rows = scores[best], rows[best]
+            if len(rows) == k:
+                distance = self.longest**2 + query @ query - 2 * scores.min()
+                if chi_square(next_distance / max(distance, 1e-300)) >= CONFIDENCE:
                     break
-        found.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": sorted_ids[rows], "score": scores}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.DataFrame({"query_id": query_id, "vec_id": self.ids[rows], "score": scores,
+                             "n_compared": np.where(np.arange(len(rows)) == 0, compared, 0)})
 
 
 def nearest_vectors(table: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``query_id, rank, vec_id, score``: the k vectors of ``table`` with the largest inner products for each query.
+    """``query_id, rank, vec_id, score, n_compared``: the k vectors of ``table`` with the largest inner products for each query.
 
     Both tables have the two columns; others are left out. A query's own id is
     no neighbour. Ties go to the smaller id, and a query has fewer rows where
     there are fewer candidates. Unusable vectors take no part, and vectors are
-    only compared with those of their own length."""
+    only compared with those of their own length. Repeated ids stay separate
+    candidates, while queries need ids of their own. An empty table gives an
+    empty result. ``n_compared`` is the number of vectors that the query was
+    compared with.
+
+    The queries are copied to every block of vectors and read there in small
+    batches. Vectors are copied only once for every TASK_QUERIES queries."""
     vectors, asked = (usable_vectors(t, id_col, vector_col) for t in (table, queries))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     n, longest = vectors.agg(F.count("*"), F.max(norm)).first()
-    blocks, query_blocks = -(-n // BLOCK_VECTORS) or 1, -(-asked.count() // BLOCK_QUERIES) or 1
-    key = lambda i, count: F.pmod(F.xxhash64(i), F.lit(count)).cast("int")
+    blocks, parts = -(-n // BLOCK_VECTORS) or 1, -(-asked.count() // TASK_QUERIES) or 1
+    key = lambda count: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = vectors.select("*", F.size("vector").alias("size"), key("vec_id", blocks).alias("block")).select("*", every(query_blocks).alias("ask"))
-    right = asked.select("*", F.size("vector").alias("size"), key("vec_id", query_blocks).alias("ask")).select("*", every(blocks).alias("block"))
-
-    def search(block: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
-        if block.empty or asks.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_block(block["vec_id"].to_numpy(), stack(block["vector"]), asks["vec_id"].to_numpy(), stack(asks["vector"]), k, longest)
-
-    keys = ("size", "block", "ask")
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    size = F.size("vector").alias("size")
+    left = vectors.select(size, key(blocks).alias("block"), every(parts).alias("part"), F.lit(False).alias("asks"), "vec_id", "vector")
+    right = asked.select(size, every(blocks).alias("block"), key(parts).alias("part"), F.lit(True).alias("asks"), "vec_id", "vector")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Builds the index of each block from its vectors, which come first, and puts the queries behind them to it."""
+        block, members, index = None, [], None
+        for batch in batches:
+            for (*now, asks), rows in batch.groupby(["size", "block", "part", "asks"]):
+                if now != block:
+                    block, members, index = now, [], None
+                if not asks:
+                    members.append(rows[["vec_id", "vector"]])
+                elif members:
+                    if index is None:
+                        own = pd.concat(members)
+                        index = BlockIndex(own["vec_id"].to_numpy(), stack(own["vector"]), longest)
+                    yield pd.concat([index.nearest(i, v, k) for i, v in zip(rows["vec_id"], stack(rows["vector"]))])
+
+    keys = ("size", "block", "part")
+    ordered = left.union(right).repartition(blocks * parts, *keys).sortWithinPartitions(*keys, "asks")
+    found = ordered.mapInPandas(search, "query_id long, vec_id long, score double, n_compared long")
+    of_query = Window.partitionBy("query_id")
+    rank = F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id"))
+    compared = F.sum("n_compared").over(of_query)
+    return (found.select("query_id", rank.alias("rank"), "vec_id", "score", compared.alias("n_compared"))
+            .where(F.col("rank") <= k))

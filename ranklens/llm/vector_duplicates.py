@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ranklens.llm.graph import connected_components
 from ranklens.sources.scratch import Scratch
-from ranklens.llm.vectors import directions, stack, usable_vectors
+from ranklens.llm.vectors import all_vectors, directions, stack
 
 COSINE = 0.9
 #: Vectors before it in each order that a vector is compared with at least.
@@ -196,19 +196,23 @@ def vector_duplicates(table: DataFrame, cosine: float = COSINE, id_col: str = "v
 
     ``n_links`` counts the other vectors of the component at or above the
     cosine, copies included; ``component_id`` is the component's smallest id.
-    Unusable vectors have no links. Vectors of different lengths never link."""
+    Unusable vectors have no links. Vectors of different lengths never link.
+    Different vectors under one id are vectors of their own, a row each. An
+    empty table gives an empty result."""
     scratch = Scratch(table.sparkSession, "vector-duplicates")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [hashlib.blake2b(np.array(v, "<f8").tobytes(), digest_size=16).digest() for v in batch.column(1).to_pylist()]
+            found = [v and hashlib.blake2b(np.array(v, "<f8").tobytes(), digest_size=16).digest() for v in batch.column(1).to_pylist()]
             yield batch.append_column("content", pa.array(found, pa.binary()))
 
-    usable = scratch.keep(usable_vectors(table, id_col, vector_col).mapInArrow(digest, "vec_id long, vector array<double>, content binary"), "vectors")
-    copies = usable.groupBy("content").agg(F.min("vec_id").alias("row"), F.count("*").alias("copies"))
-    of_row = scratch.keep(usable.select("vec_id", "content").join(copies, "content").select("vec_id", "row", "copies", "content"), "copies")
-    rows = usable.join(of_row.where("vec_id = row").select("vec_id", "row", "copies", "content").distinct(), ["vec_id", "content"])
-    rows = scratch.keep(rows.select("row", "copies", "vector").dropDuplicates(["row"]), "rows")
+    stored = all_vectors(table, id_col, vector_col).mapInArrow(digest, "vec_id long, vector array<double>, content binary")
+    stored = scratch.keep(stored, "vectors")
+    # One row stands for all copies of a vector.
+    copies = stored.where("content is not null").groupBy("content").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    copies = scratch.keep(copies.select(F.monotonically_increasing_id().alias("row"), "*"), "copies")
+    rows = stored.join(copies, ["vec_id", "content"]).select("row", "copies", "vector").dropDuplicates(["row"])
+    rows = scratch.keep(rows, "rows")
     passes = passes_needed(rows.count(), cosine)
     keys = rows.select("row", "vector").mapInArrow(lambda batches: sorted_keys(batches, passes), KEYED)
     ordered = keys.repartitionByRange("size", "pass", "key").sortWithinPartitions("size", "pass", "key", "row")
@@ -217,8 +221,10 @@ def vector_duplicates(table: DataFrame, cosine: float = COSINE, id_col: str = "v
     roots = connected_components(links, scratch)
     counts = _link_counts(rows, roots, cosine)
     linked = roots.join(counts, roots["node"] == counts["row"]).select("row", "root", "links")
-    ids = table.select(F.col(id_col).cast("long").alias("vec_id")).where("vec_id is not null")
-    found = ids.join(of_row.select("vec_id", "row", "copies").distinct(), "vec_id", "left").join(linked, "row", "left")
-    component = F.coalesce("root", "row", "vec_id")
-    return found.select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-                        component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    members = scratch.keep(copies.withColumnRenamed("vec_id", "first").join(linked, "row", "left"), "members")
+    component = members.where("root is not null").groupBy("root").agg(F.min("first").alias("component"))
+    members = members.join(component, "root", "left").select("content", "copies", "links", F.coalesce("component", "first").alias("component"))
+    component = F.coalesce("component", "vec_id")
+    return stored.select("vec_id", "content").join(members, "content", "left").select(
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

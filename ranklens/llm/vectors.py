@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``vec_id, vector`` in double precision, without vectors that are null, empty, zero or not finite everywhere."""
+def all_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """``vec_id, vector`` in double precision; a vector that is empty, zero or not finite everywhere is null, rows without an id go."""
     vector = F.col(vector_col).cast("array<double>")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return (table.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
-            .where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()))
+    usable = F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
+    return table.select(F.col(id_col).cast("long").alias("vec_id"), F.when(usable, vector).alias("vector")).where("vec_id is not null")
+
+
+def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """The rows of ``all_vectors`` that have a vector."""
+    return all_vectors(table, id_col, vector_col).where("vector is not null")
 
 
 def stack(vectors: pd.Series) -> np.ndarray:
