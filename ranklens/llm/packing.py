@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklens.sources.scratch import Scratch
-from ranklens.llm.tokens import WordEncoder, slices
+from ranklens.llm.tokens import slices, word_encoder
 
 #: Pieces that are packed together.
 GROUP_PIECES = 8192
@@ -117,7 +117,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     piece that holds only the end id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 flat, counts = encoder.encode(texts)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklens.sources.scratch import Scratch
-from ranklens.llm.tokens import WordEncoder, slices
+from ranklens.llm.tokens import slices, word_encoder
 
 #: Bytes of each of the four values under a control byte.
 CODE_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -45,7 +45,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str =
     """``doc_id, n_tokens, ids``: whole texts as little-endian unsigned 32-bit ids with ``end_id`` last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for start, texts in slices(batch.column(1)):
                 flat, counts = encoder.encode(texts)

@@ -9,6 +9,7 @@ those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -118,3 +119,9 @@ class WordEncoder:
         ends = np.concatenate([[0], np.cumsum(per_word)])
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
         return self.ids[spans(self.starts[at], per_word)], np.diff(ends[bounds.astype(np.int64)])
+
+
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker: later tasks of the worker find the words of earlier ones."""
+    return WordEncoder(path)
