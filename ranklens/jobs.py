@@ -308,6 +308,17 @@ def dashboard_reports_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_reports(spark, wh.root, res, TableStore(spark, f"{root}/reports"))
 
 
+def remaining_reports_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans.batches import build_reports, build_warehouse, results_batch
+    from ranklens.sources.store import TableStore
+
+    root, wh, res = _stores(spark, "remaining_reports_build")
+    build_warehouse(spark, RawTables.read(spark, source_dir), wh)
+    for group in ("position", "quality"):
+        results_batch(spark, wh.root, res, group)
+    return build_reports(spark, wh.root, res, TableStore(spark, f"{root}/reports"), reports.WHOLE_RESULT_REPORTS)
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from ranklens.plans.batches import full_refresh as _full_refresh
     from ranklens.session import new_run_dir
@@ -492,3 +503,17 @@ def recommendation_evaluation(spark: SparkSession, source_dir: str) -> DataFrame
     from ranklens.plans import evaluation
 
     return evaluation.recommendation_evaluation(warehouse(spark, source_dir))
+
+
+def listener_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import summaries
+    from ranklens.session import new_run_dir
+    from ranklens.sources.store import TableStore
+
+    return summaries.listener_summaries(RawTables.read(spark, source_dir), TableStore(spark, new_run_dir(spark, "summaries")))
+
+
+def play_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ranklens.plans import reconciliation
+
+    return reconciliation.play_count_reconciliation(RawTables.read(spark, source_dir))

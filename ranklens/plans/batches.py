@@ -9,7 +9,7 @@ Outputs report the rows actually stored, read back from the written tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,11 +153,12 @@ def audit_serving(spark: SparkSession, serving: ParquetServingStore) -> DataFram
     return publish.union_all(parts)
 
 
-def build_reports(spark: SparkSession, warehouse_path: str, results_store: TableStore, reports_store: TableStore) -> DataFrame:
-    """Compute every dashboard report from the stored results and lookups and
-    store it under its name (an empty report is stored empty)."""
+def build_reports(spark: SparkSession, warehouse_path: str, results_store: TableStore, reports_store: TableStore,
+                  chosen: Mapping[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = reports.REPORTS) -> DataFrame:
+    """Compute the ``chosen`` dashboard reports from the stored results and
+    lookups and store each under its name (an empty report is stored empty)."""
     r = stored_results(spark, warehouse_path, results_store)
-    frames = [(name, fn(r)) for name, fn in reports.REPORTS.items()]
+    frames = [(name, fn(r)) for name, fn in chosen.items()]
     written = write_all([(name, lambda df=df, name=name: reports_store.write(df, name)) for name, df in frames])
     return _counts(spark, written, "report_name")
 

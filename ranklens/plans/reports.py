@@ -7,6 +7,7 @@ of at most k rows and is broadcast; the lookups are never broadcast."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +114,21 @@ def report_artist_trios(r: Get) -> DataFrame:
         "artist1", "artist2", "artist3", "total_users")
 
 
+#: Artist ids of results and the columns that show the names instead.
+NAMED_COLUMNS = {"artist_id": "name", "id_artist_position_1": "artist1", "id_artist_position_2": "artist2"}
+
+
+def whole_result(r: Get, name: str) -> DataFrame:
+    """All rows of a result, with artist names in place of ids; rows whose id has no name are left out.
+
+    Results may be as long as the catalogue, so neither side of a join is broadcast by force."""
+    result = out = r(name)
+    for column in [c for c in result.columns if c in NAMED_COLUMNS]:
+        names = r("artist_name_lookup").select(F.col("id").alias(column), F.col("name").alias(NAMED_COLUMNS[column]))
+        out = out.join(names, column)
+    return out.select(*(NAMED_COLUMNS.get(c, c) for c in result.columns))
+
+
 def share_of_selection(r: Get) -> DataFrame:
     """The top-artists participation rescaled to 100 over the shown rows, with
     running start and end offsets in ranking order."""
@@ -207,3 +223,12 @@ RELATIVE_TO_LEADER_SQL = _sql(
        CAST(mentions AS DOUBLE) / max(mentions) OVER () * 100 AS pct_of_max
 FROM (SELECT r.artist_id, l.name, r.mentions FROM r JOIN l ON r.artist_id = l.id
       ORDER BY r.mentions DESC, r.artist_id LIMIT 100) x""")
+
+#: The results about positions, comparisons and quality, each shown whole.
+WHOLE_RESULT_REPORTS: dict[str, Callable[[Get], DataFrame]] = {
+    f"report_{name}": partial(whole_result, name=name)
+    for name in (
+        "average_artist_position", "global_top5_reciprocal_rank", "same_artist_top_two_tracks", "top_two_artist_pairs",
+        "heavy_listener_favourites", "cross_list_popularity", "diverse_artists", "low_coverage_artists",
+        "top5_favourite_share", "catalog_distinct_totals", "incomplete_users_count", "outlier_users_count", "low_coverage_count")
+}
