@@ -55,6 +55,7 @@ class BlockIndex:
         self.axes = directions(vectors.shape[1] + 1, DIMENSIONS, 6)
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
         self.points = np.column_stack([vectors, rest]) @ self.axes
+        self.squares = (self.points**2).sum(1)
         self.leaves = leaves(self.points)
         self.low, self.high = (np.stack([f(self.points[rows], axis=0) for rows in self.leaves]) for f in (np.min, np.max))
 
@@ -66,18 +67,18 @@ class BlockIndex:
         rows, away = np.zeros(0, int), np.zeros(0)
         for first in range(0, len(order), step):
             opened = np.concatenate([self.leaves[leaf] for leaf in order[first:first + step]])
-            rows, away = np.append(rows, opened), np.append(away, ((self.points[opened] - at) ** 2).sum(1))
+            rows, away = np.append(rows, opened), np.append(away, self.squares[opened] - 2 * (self.points[opened] @ at) + at @ at)
             border = reach[order[first + step]] if first + step < len(order) else np.inf
-            nearest = np.argsort(away, kind="stable")
-            rows, away = rows[nearest], away[nearest]
-            ready = int(np.searchsorted(away, border, "right"))
-            for start in range(0, ready, CHECKED_AT_ONCE):
-                stop = min(start + CHECKED_AT_ONCE, ready)
-                yield rows[start:stop], away[stop] if stop < ready else border
-            rows, away = rows[ready:], away[ready:]
+            ready = away <= border
+            near, distances = rows[ready], away[ready]
+            rows, away = rows[~ready], away[~ready]
+            nearest = np.argsort(distances)
+            for start in range(0, len(near), CHECKED_AT_ONCE):
+                stop = start + CHECKED_AT_ONCE
+                yield near[nearest[start:stop]], distances[nearest[stop]] if stop < len(near) else border
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> pd.DataFrame:
-        """Up to k neighbours of a query. The first row's ``n_compared`` is the number of vectors checked.
+    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Rows and scores of up to k neighbours of a query, and the number of vectors checked.
 
         Products are added up component by component, so that equal vectors
         have equal scores; a faster product only sorts out those far behind."""
@@ -99,8 +100,14 @@ class BlockIndex:
                 distance = self.longest**2 + query @ query - 2 * scores.min()
                 if chi_square(next_distance / max(distance, 1e-300)) >= CONFIDENCE:
                     break
-        return pd.DataFrame({"query_id": query_id, "vec_id": self.ids[rows], "score": scores,
-                             "n_compared": np.where(np.arange(len(rows)) == 0, compared, 0)})
+        return rows, scores, compared
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+        """The neighbours of all queries; ``n_compared`` stands in the first row of each and is 0 in the others."""
+        rows, scores, compared = zip(*(self.nearest(i, query, k) for i, query in zip(query_ids, queries)))
+        counts = [np.where(np.arange(len(own)) == 0, n, 0) for own, n in zip(rows, compared)]
+        return pd.DataFrame({"query_id": np.repeat(query_ids, [len(own) for own in rows]), "vec_id": self.ids[np.concatenate(rows)],
+                             "score": np.concatenate(scores), "n_compared": np.concatenate(counts)})
 
 
 def nearest_vectors(table: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -139,7 +146,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int, id_col: str =
                     if index is None:
                         own = pd.concat(members)
                         index = BlockIndex(own["vec_id"].to_numpy(), stack(own["vector"]), longest)
-                    yield pd.concat([index.nearest(i, v, k) for i, v in zip(rows["vec_id"], stack(rows["vector"]))])
+                    yield index.search(rows["vec_id"].to_numpy(), stack(rows["vector"]), k)
 
     keys = ("size", "block", "part")
     ordered = left.union(right).repartition(blocks * parts, *keys).sortWithinPartitions(*keys, "asks")
