@@ -15,11 +15,14 @@ def table_difference(before: DataFrame, after: DataFrame, name: str) -> DataFram
     """``table_name, rows_before, rows_after, unchanged, removed, added`` of two tables with the same columns.
 
     Rows are equal if all columns are, NULL and NULL included, and repeated
-    rows count as often as they occur in both."""
-    columns = before.columns
-    both = before.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
-        after.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_a")))
-    each = both.groupBy(*columns).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+    rows count as often as they occur in both. Rows are told apart by 128 bits
+    of hashes, which take far less room in the shuffle than their ids."""
+    # Hashes pass over NULLs, so where these stand is hashed too.
+    columns = [*before.columns, *(F.col(c).isNull() for c in before.columns)]
+    digest = [F.xxhash64(*columns).alias("_first"), F.xxhash64(F.lit(1), *columns).alias("_second")]
+    both = before.select(*digest, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        after.select(*digest, F.lit(0).alias("_b"), F.lit(1).alias("_a")))
+    each = both.groupBy("_first", "_second").agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
     return each.agg(total(F.col("_b")).alias("rows_before"), total(F.col("_a")).alias("rows_after"),
                     total(F.least("_b", "_a")).alias("unchanged")).select(

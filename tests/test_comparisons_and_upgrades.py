@@ -29,6 +29,14 @@ def test_difference_counts_repeated_rows_and_nulls(spark):
     assert tuple(table_difference(table([]), table([]), "t").first()) == ("t", 0, 0, 0, 0, 0)
 
 
+def test_rows_are_compared_without_moving_their_names(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "x string, y string")
+    found = table_difference(table(("a", None), ("b", "c")), table((None, "a"), ("c", "b")), "t")
+    assert tuple(found.first()) == ("t", 2, 2, 0, 2, 2)
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert moved and not any("hashpartitioning(x#" in line for line in moved)
+
+
 def test_comparison_and_inspection_write_nothing(spark, tmp_path):
     raw = raw_tables(spark, listeners=[(1, "Peru", 5)], artists=[(1, 1, "A", "2"), (1, 1, "A", "2")], tracks=[(1, 1, "T", "A", "2")])
     for name in ("old", "new"):

@@ -7,7 +7,9 @@ import hashlib
 from pyspark.sql import functions as F
 
 from ranklens.functions import artist_id, valid_playcount
-from tests.helpers import warehouse
+from ranklens.plans.warehouse import item_facts, shared_keys
+from ranklens.sources.scratch import Scratch
+from tests.helpers import canon, raw_tables, warehouse
 
 
 def sha(text: str) -> str:
@@ -83,3 +85,16 @@ def test_album_title_shared_by_artists(spark):
                                  (2, 1, "greatest hits ", "a", "1")])
     assert w.dim_album.count() == 2
     assert w.fact_albums.where(F.col("album_id").isNull()).count() == 0
+
+
+def test_few_shared_keys_resolve_all_rows_without_a_shuffle(spark):
+    # Made-up names whose joined texts can be split in more than one way.
+    names = [("a", "b::c"), ("a::b", "c"), ("x:", "y"), ("x", ":y"), ("p", "q"), (None, "p::q"), (None, "r"), ("s", None), ("t", "u")]
+    tracks = [(1, i, title, artist, "5") for i, (title, artist) in enumerate(names)]
+    items = raw_tables(spark, tracks=tracks).top_tracks
+    shared = shared_keys(items, "track_name", "track", Scratch(spark, "shared-keys"))
+    assert sorted(r.track_key for r in shared.collect()) == sorted(map(sha, ["a::b::c", "x:::y", "p::q"]))
+    facts = item_facts(items, shared, "track_name", "track")
+    assert canon(facts.collect()) == canon(warehouse(spark, tracks=tracks).fact_tracks.collect())
+    assert facts.where("track_id is null").count() == 4
+    assert "Exchange hashpartitioning" not in facts._jdf.queryExecution().executedPlan().toString()
