@@ -8,38 +8,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklens.functions import artist_id, valid_playcount
-from ranklens.plans.warehouse import WAREHOUSE_SQL, item_dimension, item_facts, _norm_sql, _playcount_sql
+from ranklens.plans.warehouse import WAREHOUSE_SQL, item_facts, shared_keys, _norm_sql, _playcount_sql
 from ranklens.sources.raw import RawTables
+from ranklens.sources.scratch import Scratch
 from ranklens.sources.store import TableStore
 
 _RAW = ("user_id", "rank", "title", "artist_name", "playcount", "fetched_at")
 
 
-def _identified(raw: RawTables) -> DataFrame:
-    """All list rows as exported, with kind, item_id and the valid play count as ``plays``."""
-    parts = [raw.top_artists.select(F.lit("artist").alias("kind"), artist_id("artist_name").alias("item_id"),
-                                    valid_playcount("playcount").alias("plays"), F.col("artist_name").alias("_title"),
-                                    *(F.lit(None).cast("string").alias(c) if c == "title" else c for c in _RAW))]
-    for kind in ("track", "album"):
-        rows = raw.table(f"top_{kind}s").withColumnRenamed(f"{kind}_name", "title")
-        facts = item_facts(rows, item_dimension(rows, "title", kind), "title", kind, keep=("title", "artist_name", "playcount", "fetched_at"))
-        parts.append(facts.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("item_id"), F.col(f"playcount_{kind}").alias("plays"),
-                                  F.col("title").alias("_title"), *_RAW))
-    return reduce(DataFrame.unionByName, parts)
+def _exported(raw: RawTables, kind: str) -> DataFrame:
+    """The list rows of one kind as exported; artists have no title."""
+    rows = raw.table(f"top_{kind}s")
+    return rows.withColumn("title", F.lit(None).cast("string") if kind == "artist" else F.col(f"{kind}_name")).select(*_RAW)
 
 
-def judged_rows(raw: RawTables) -> DataFrame:
-    """Every list row with the reason why it is unusable (NULL for none) and, for repeats, which of them stays."""
-    rows = _identified(raw)
-    dated = rows.where("user_id is not null and fetched_at is not null")
+def _identified(rows: DataFrame, kind: str, owners: DataFrame | None) -> DataFrame:
+    """Adds item_id and the valid play count as ``plays``."""
+    if kind == "artist":
+        return rows.withColumn("item_id", artist_id("artist_name")).withColumn("plays", valid_playcount("playcount"))
+    kept = [c for c in rows.columns if c not in ("user_id", "rank")]
+    return item_facts(rows, owners, "title", kind, keep=kept).select(
+        *rows.columns, F.col(f"{kind}_id").alias("item_id"), F.col(f"playcount_{kind}").alias("plays"))
+
+
+def judged_rows(raw: RawTables, kind: str, scratch: Scratch) -> DataFrame:
+    """Every list row of one kind with the reason why it is set aside, or with its position in the clean list.
+
+    Rows are dealt by listener once, with their names; the much longer ids are
+    worked out after that, and nothing later needs another shuffle."""
+    rows = _exported(raw, kind)
+    fit = F.col("user_id").isNotNull() & F.col("fetched_at").isNotNull()
+    dated = rows.where(fit)
     # A grouped maximum and a join, rather than a window, since one listener may have very many rows.
-    newest = dated.groupBy("kind", "user_id").agg(F.max("fetched_at").alias("_newest"))
-    rows = rows.join(newest, ["kind", "user_id"], "left")
-    reason = (F.when(F.col("user_id").isNull(), "no_user").when(F.col("fetched_at").isNull(), "no_date")
-              .when(F.col("fetched_at") < F.col("_newest"), "outdated")
-              .when(F.col("item_id").isNull() | F.col("_title").isNull(), "no_item")
+    newest = dated.groupBy("user_id").agg(F.max("fetched_at").alias("_newest"))
+    owners = None if kind == "artist" else shared_keys(rows, "title", kind, scratch)
+    listed = _identified(dated.repartition("user_id").join(newest, "user_id"), kind, owners)
+    name = F.col("artist_name" if kind == "artist" else "title")
+    reason = (F.when(F.col("fetched_at") < F.col("_newest"), "outdated")
+              .when(F.col("item_id").isNull() | name.isNull(), "no_item")
               .when(F.col("rank").isNull() | (F.col("rank") < 1), "bad_rank"))
-    return rows.withColumn("reason", reason).drop("_newest", "_title")
+    best_first = [F.asc("rank"), F.desc_nulls_last("plays")]
+    repeat = F.row_number().over(Window.partitionBy("user_id", "reason", "item_id").orderBy(*best_first))
+    judged = listed.withColumn("reason", reason).withColumn(
+        "reason", F.when(F.col("reason").isNull() & (repeat > 1), "repeated_item").otherwise(F.col("reason")))
+    position = F.row_number().over(Window.partitionBy("user_id", "reason").orderBy(*best_first, "item_id"))
+    unfit = rows.where(~fit).withColumn("reason", F.when(F.col("user_id").isNull(), "no_user").otherwise("no_date"))
+    return judged.withColumn("position", position).drop("_newest").unionByName(unfit, allowMissingColumns=True).withColumn("kind", F.lit(kind))
 
 
 def build_clean_lists(raw: RawTables, store: TableStore) -> DataFrame:
@@ -50,16 +64,11 @@ def build_clean_lists(raw: RawTables, store: TableStore) -> DataFrame:
     and repeated_item (the best-placed row of an item stays, then the one with
     most plays). Clean rows are numbered from 1 without gaps; rows set aside
     keep their exported values. Together they are all exported rows."""
-    store.write(judged_rows(raw), "judged_rows")
+    scratch = Scratch(store.spark, "clean-lists")
+    store.write(reduce(DataFrame.unionByName, [judged_rows(raw, kind, scratch) for kind in ("artist", "track", "album")]), "judged_rows")
     judged = store.read("judged_rows")
-    best_first = [F.asc("rank"), F.desc_nulls_last("plays")]
-    usable = judged.where("reason is null").withColumn(
-        "_repeat", F.row_number().over(Window.partitionBy("kind", "user_id", "item_id").orderBy(*best_first)))
-    repeated = usable.where("_repeat > 1").withColumn("reason", F.lit("repeated_item"))
-    store.write(judged.where("reason is not null").unionByName(repeated.drop("_repeat")).select("kind", "reason", *_RAW), "set_aside")
-    position = F.row_number().over(Window.partitionBy("kind", "user_id").orderBy(*best_first, "item_id"))
-    store.write(usable.where("_repeat = 1").select("kind", "user_id", position.alias("position"), "item_id", F.col("plays").alias("playcount")),
-                "clean_lists")
+    store.write(judged.where("reason is not null").select("kind", "reason", *_RAW), "set_aside")
+    store.write(judged.where("reason is null").select("kind", "user_id", "position", "item_id", F.col("plays").alias("playcount")), "clean_lists")
     return store.read("clean_lists")
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 from ranklens.plans import batches
-from ranklens.plans.clean_lists import build_clean_lists
+from ranklens.plans.clean_lists import build_clean_lists, judged_rows
 from ranklens.plans.comparison import compare_warehouses, table_difference
 from ranklens.plans.evaluation import POPULARITY_EVALUATION_SQL, hidden_artists, recommendation_evaluation
 from ranklens.plans.inspection import inspect_warehouse
@@ -16,6 +16,7 @@ from ranklens.plans.taste import artist_recommendations
 from ranklens.plans.upgrades import upgrade_serving_tables
 from ranklens.plans.warehouse import Warehouse
 from ranklens.sources.raw import RawTables
+from ranklens.sources.scratch import Scratch
 from ranklens.sources.states import TableStates
 from ranklens.sources.store import TableStore
 from tests.helpers import T0, baskets_as_artists, canon, raw_tables, warehouse
@@ -89,6 +90,12 @@ def test_rows_are_set_aside_for_the_first_reason(spark, tmp_path):
         ("repeated_item", "A", "9"), ("repeated_item", "a", "3")]
 
 
+def test_lists_are_dealt_by_listener_once(spark):
+    artists = judged_rows(raw_tables(spark, artists=[(1, 1, "A", "9")]), "artist", Scratch(spark, "judged"))
+    plan = artists._jdf.queryExecution().executedPlan().toString()
+    assert "item_id" in plan and not any("item_id" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_hidden_artists_and_popular_hits(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     con = duckdb.connect()
