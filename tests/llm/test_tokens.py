@@ -45,6 +45,15 @@ def test_control_strings_in_texts_have_their_own_ids():
     assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_parts_of_words_are_remembered_longer_than_words(monkeypatch):
+    encoder = tokens.WordEncoder(PATH)
+    monkeypatch.setattr(tokens, "REMEMBERED", 100)
+    encoder.encode(pa.array(["tulip " + " ".join(map(str, range(60)))]))
+    encoder.encode(pa.array([" ".join(map(str, range(100, 160)))]))
+    assert "tulip" not in encoder.index and "tulip" in encoder.parts
+    assert encoder.encode(pa.array(["Tulip 7"]))[0].tolist() == encoder.tokenizer.encode("Tulip 7", add_special_tokens=False).ids
+
+
 def _expected(docs):
     plain = Tokenizer.from_file(PATH)
     return {r["doc_id"]: [*plain.encode(r["text"] or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
