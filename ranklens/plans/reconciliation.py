@@ -15,7 +15,7 @@ from ranklens.plans.upserts import (
     merge_latest_lists,
     merge_listener_profiles,
 )
-from ranklens.plans.warehouse import WAREHOUSE_SQL, _norm_sql, item_dimension, item_facts
+from ranklens.plans.warehouse import WAREHOUSE_SQL, _norm_sql, exported_facts
 from ranklens.sources.raw import RawTables
 
 #: Wide enough for sums of 64-bit play counts.
@@ -38,7 +38,7 @@ def play_count_reconciliation(raw: RawTables) -> DataFrame:
         title = f"{kind}_name"
         items = newest.where(F.col("kind") == kind).withColumnRenamed("item_name", title).withColumn(
             "playcount", F.col("playcount").cast("string"))
-        facts = item_facts(items, item_dimension(raw.table(f"top_{kind}s"), title, kind), title, kind)
+        facts = exported_facts(items, title, kind, owners=raw.table(f"top_{kind}s"))
         known = facts.where(F.col(f"{kind}_id").isNotNull() & F.col(f"playcount_{kind}").isNotNull())
         once = known.groupBy("user_id", "artist_id", f"{kind}_id").agg(F.max(f"playcount_{kind}").cast(_SUM).alias("plays"))
         sums = once.groupBy("user_id", "artist_id").agg(F.sum("plays").alias("part_plays"))

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from ranklens.functions import artist_id, valid_playcount
-from ranklens.plans.warehouse import item_facts, shared_keys
+from ranklens.plans.warehouse import item_dimension, item_facts, shared_keys
 from ranklens.sources.scratch import Scratch
 from tests.helpers import canon, raw_tables, warehouse
 
@@ -98,3 +98,14 @@ def test_few_shared_keys_resolve_all_rows_without_a_shuffle(spark):
     assert canon(facts.collect()) == canon(warehouse(spark, tracks=tracks).fact_tracks.collect())
     assert facts.where("track_id is null").count() == 4
     assert "Exchange hashpartitioning" not in facts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_facts_from_exports_need_no_shuffle(spark):
+    # Made-up names; two of them collide in each list.
+    rows = [(1, 1, "a", "b::c", "5"), (1, 2, "a::b", "c", "6"), (2, 1, None, "p::q", "7"), (2, 2, "p", "q", "8"), (3, 1, "t", None, "9")]
+    w, raw = warehouse(spark, tracks=rows, albums=rows), raw_tables(spark, tracks=rows, albums=rows)
+    for kind, facts in (("track", w.fact_tracks), ("album", w.fact_albums)):
+        items, title = raw.table(f"top_{kind}s"), f"{kind}_name"
+        whole = item_facts(items, item_dimension(items, title, kind), title, kind)
+        assert canon(facts.collect()) == canon(whole.collect())
+        assert "Exchange hashpartitioning" not in facts._jdf.queryExecution().executedPlan().toString()
