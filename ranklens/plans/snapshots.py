@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranklens.functions import artist_id
+from ranklens.functions import artist_id, norm
 from ranklens.plans.warehouse import WAREHOUSE_SQL
 from ranklens.sources.raw import RawTables
 
@@ -21,28 +21,28 @@ def artist_rank_shifts(raw: RawTables) -> DataFrame:
     stayed or moved down.  Rows with a NULL user, export time, artist or rank
     take no part; an artist listed twice in one export uses its best rank.
 
-    The newest and previous export times are two grouped maxima per listener,
-    so no listener's rows are gathered into one window."""
-    rows = raw.top_artists.select("user_id", "fetched_at", "rank", artist_id("artist_name").alias("artist_id")).where(
-        F.col("user_id").isNotNull() & F.col("fetched_at").isNotNull() & F.col("artist_id").isNotNull()
+    The newest and previous export times come from each listener's distinct
+    times. The list rows themselves are dealt by listener just once, with their
+    names, which are shorter than the ids."""
+    rows = raw.top_artists.select("user_id", "fetched_at", "rank", norm("artist_name").alias("_name")).where(
+        F.col("user_id").isNotNull() & F.col("fetched_at").isNotNull() & F.col("_name").isNotNull()
         & F.col("rank").isNotNull())
-    newest = rows.groupBy("user_id").agg(F.max("fetched_at").alias("_newest"))
-    previous = rows.join(newest, "user_id").where(F.col("fetched_at") < F.col("_newest")).groupBy(
-        "user_id", "_newest").agg(F.max("fetched_at").alias("_previous"))
-    best = rows.groupBy("user_id", "fetched_at", "artist_id").agg(F.min("rank").alias("rank"))
-    now = best.join(previous.select("user_id", F.col("_newest").alias("fetched_at")), ["user_id", "fetched_at"],
-                    "left_semi").select("user_id", "artist_id", F.col("rank").alias("_now"))
-    before = best.join(previous.select("user_id", F.col("_previous").alias("fetched_at")),
-                       ["user_id", "fetched_at"], "left_semi").select("user_id", "artist_id",
-                                                                     F.col("rank").alias("_before"))
-    shifts = now.join(before, ["user_id", "artist_id"]).withColumn("_shift", F.col("_before") - F.col("_now"))
-    return shifts.groupBy("artist_id").agg(
+    times = rows.select("user_id", "fetched_at").distinct()
+    newest = times.groupBy("user_id").agg(F.max("fetched_at").alias("_newest"))
+    compared = times.join(newest, "user_id").where(F.col("fetched_at") < F.col("_newest")).groupBy("user_id", "_newest").agg(
+        F.max("fetched_at").alias("_previous"))
+    best = lambda time: F.min(F.when(F.col("fetched_at") == F.col(time), F.col("rank")))
+    both = rows.join(compared, "user_id").where(F.col("fetched_at") >= F.col("_previous")).groupBy("user_id", "_name").agg(
+        best("_newest").alias("_now"), best("_previous").alias("_before"))
+    shifts = both.where(F.col("_now").isNotNull() & F.col("_before").isNotNull()).select(
+        "_name", (F.col("_before") - F.col("_now")).alias("_shift"))
+    return shifts.groupBy("_name").agg(
         F.count(F.lit(1)).alias("listeners_compared"),
         F.avg("_shift").cast("double").alias("mean_shift"),
         F.count_if(F.col("_shift") > 0).alias("moved_up"),
         F.count_if(F.col("_shift") == 0).alias("unchanged"),
         F.count_if(F.col("_shift") < 0).alias("moved_down"),
-    )
+    ).select(artist_id("_name").alias("artist_id"), "listeners_compared", "mean_shift", "moved_up", "unchanged", "moved_down")
 
 
 ARTIST_RANK_SHIFTS_SQL = WAREHOUSE_SQL + """,

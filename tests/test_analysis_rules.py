@@ -229,3 +229,12 @@ def test_artist_rank_shifts_compare_the_two_newest_exports(spark):
              for r in artist_dimension(raw.top_artists, raw.top_tracks, raw.top_albums).collect()}
     got = {names[r.artist_id]: tuple(r)[1:] for r in artist_rank_shifts(raw).collect()}
     assert got == {"A": (1, 2.0, 1, 0, 0), "B": (2, -0.5, 0, 1, 1)}
+
+
+def test_artist_rank_shifts_hash_artists_after_the_last_shuffle(spark):
+    from ranklens.plans.snapshots import artist_rank_shifts
+    from tests.helpers import raw_tables
+
+    rows = artist_rank_shifts(raw_tables(spark, artists=[(1, 1, "A", "1")]))
+    _, *below = rows._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert below and not any("sha2(" in part for part in below)
