@@ -238,3 +238,17 @@ def test_artist_rank_shifts_hash_artists_after_the_last_shuffle(spark):
     rows = artist_rank_shifts(raw_tables(spark, artists=[(1, 1, "A", "1")]))
     _, *below = rows._jdf.queryExecution().executedPlan().toString().split("Exchange ")
     assert below and not any("sha2(" in part for part in below)
+
+
+def test_newest_lists_are_dealt_by_listener_once(spark):
+    from ranklens.plans.upserts import list_rows, merge_latest_lists
+    from tests.helpers import raw_tables
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        newest = merge_latest_lists(None, list_rows(raw_tables(spark, artists=[(1, 1, "A", "1"), (1, 1, "A", "1")])))
+        plan = newest._jdf.queryExecution().executedPlan().toString()
+        assert newest.count() == 1 and "Exchange hashpartitioning(kind" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
