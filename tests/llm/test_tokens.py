@@ -124,3 +124,13 @@ def test_sampling_follows_the_chances(tokenizer_dir):
     assert all(abs(first.get(i, 0) - c) < 0.02 for i, c in chance.items())
     weighted = (np.exp(rows["log_chance"]) / rows["inclusion"]).groupby(rows["doc_id"]).sum()
     assert abs(weighted.mean() - 1) < 0.03
+
+
+def test_every_sample_completes_the_words_once(tokenizer_dir, monkeypatch):
+    """Whether a segmentation is among the k takes the next one's value, but not the next one itself."""
+    completed, complete = [], segmentations.complete
+    monkeypatch.setattr(segmentations, "complete", lambda *a: completed.append(len(a[1])) or complete(*a))
+    lattice = segmentations.Lattice(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), 1.0)
+    rows = segmentations._sampled(lattice, pa.array([1, 2]), pa.array([" ".join(["then"] * 300), " ".join(["other words"] * 200)]), 2).to_pandas()
+    assert rows["inclusion"].between(0, 1, inclusive="neither").all()
+    assert sum(completed) <= 2 * 700 + 2
