@@ -172,3 +172,12 @@ def test_recommendations_follow_plays_and_positions(spark):
     name = {r.artist_id: r.artist_name for r in ww.dim_artist.collect()}
     first = {r.user_id: name[r.artist_id] for r in taste.artist_recommendations(ww).collect() if r["rank"] == 1}
     assert first[1] == "X" and first[2] == "Y"
+
+
+def test_taste_factors_are_learned_from_numbers_alone(spark, monkeypatch):
+    """Long ids of artists and listeners would move with every row that the factors are learned from."""
+    seen, fit = [], taste.ALS.fit
+    monkeypatch.setattr(taste.ALS, "fit", lambda self, rows: seen.append(rows.columns) or fit(self, rows))
+    lists = [(i, j + 1, f"a{i % 2}{j}", "5") for i in range(6) for j in range(3)]
+    assert taste.listener_taste_clusters(warehouse(spark, artists=lists), k=2, rank=4).count() == 6
+    assert seen == [["_uix", "_aix", "rating"]]
